@@ -8,6 +8,7 @@ import math
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import Row
 
 from meteolake.plans import reference_sql
 
@@ -28,6 +29,12 @@ def duckdb_result(data_dir: str, name: str, sql: str | None = None) -> tuple[lis
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict(recursive=False)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
@@ -48,6 +55,8 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def _same(a, b, tol: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
         return math.isclose(a, float(b), rel_tol=tol, abs_tol=tol)
     if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
