@@ -47,17 +47,6 @@ def _out_name(measure: str, percent: int) -> str:
     return f"{measure}_p{percent}"
 
 
-def _pivot(picks: DataFrame, groups: DataFrame, group_cols: Sequence[str],
-           measures: Mapping[str, str], percents: Sequence[int], value_col: str) -> DataFrame:
-    """Turn (group, measure, pct, value) rows into one wide row per group."""
-    aggs = [
-        F.max(F.when((F.col("measure") == m) & (F.col("pct") == p), F.col(value_col))).alias(_out_name(m, p))
-        for m in measures for p in percents
-    ]
-    wide = picks.groupBy(*group_cols).agg(*aggs)
-    return groups.join(wide, list(group_cols), "left")
-
-
 def exact_group_percentiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -79,73 +68,72 @@ def exact_group_percentiles(
     for pct in percents:
         p = pct / 100.0
         probs += [max(p - margin, 0.0), min(p + margin, 1.0)]
-
     stats = long.groupBy(*g, "measure").agg(
         F.count("v").alias("n"),
         F.percentile_approx("v", probs, accuracy).alias("q"),
     )
-    # Per percent: target rank k and the bracket [lo, hi]; null means unbounded.
-    bracket_cols = []
+    # Per percent i: target rank k_i = ceil(n * pct / 100) in exact integer
+    # arithmetic, and the bracket [lo_i, hi_i]; a null bound is unbounded.
+    bracket = []
     for i, pct in enumerate(percents):
         p = pct / 100.0
         lo = F.col("q")[2 * i] if p - margin > 0 else F.lit(None).cast("double")
         hi = F.col("q")[2 * i + 1] if p + margin < 1 else F.lit(None).cast("double")
-        bracket_cols.append(F.struct(
-            F.lit(pct).alias("pct"),
-            # ceil(n * pct / 100) in exact integer arithmetic
-            F.expr(f"(n * {pct} + 99) div 100").alias("k"),
-            lo.alias("lo"), hi.alias("hi"),
-        ))
-    brackets = stats.where(F.col("n") > 0).select(*g, "measure", F.array(*bracket_cols).alias("b"))
+        bracket += [F.expr(f"(n * {pct} + 99) div 100").alias(f"k{i}"), lo.alias(f"lo{i}"), hi.alias(f"hi{i}")]
+    brackets = stats.select(*g, "measure", *bracket)
+    bracket_cols = [c for i in range(len(percents)) for c in (f"k{i}", f"lo{i}", f"hi{i}")]
 
-    def below(i: int) -> Column:
-        b = F.col("b")[i]
-        return b["lo"].isNotNull() & (F.col("v") < b["lo"])
+    v = F.col("v")
 
     def inside(i: int) -> Column:
-        b = F.col("b")[i]
-        return ((b["lo"].isNull() | (F.col("v") >= b["lo"]))
-                & (b["hi"].isNull() | (F.col("v") <= b["hi"])))
+        lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
+        return v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+
+    def below(i: int) -> Column:
+        return (v.isNotNull() & F.col(f"lo{i}").isNotNull() & (v < F.col(f"lo{i}"))).cast("int")
 
-    n_pct = len(percents)
     in_any = F.lit(False)
-    for i in range(n_pct):
+    for i in range(len(percents)):
         in_any = in_any | inside(i)
 
-    tagged = long.where(F.col("v").isNotNull()).join(brackets, g + ["measure"], "inner").select(
-        *g, "measure",
-        F.when(in_any, F.col("v")).alias("cand"),
-        *[below(i).cast("int").alias(f"below{i}") for i in range(n_pct)],
+    # Every input row joins its group's bracket (the bracket table has one row
+    # per group and measure). Rows outside every bracket collapse into one
+    # null-candidate row per group, which also keeps groups without values.
+    tagged = long.join(brackets, g + ["measure"], "inner").select(
+        *g, "measure", *bracket_cols,
+        F.when(in_any, v).alias("cand"),
+        *[below(i).alias(f"below{i}") for i in range(len(percents))],
     )
-    # One partial aggregate: below-bracket counts ride along with candidate counts.
-    counted = tagged.groupBy(*g, "measure", "cand").agg(
+    counted = tagged.groupBy(*g, "measure", *bracket_cols, "cand").agg(
         F.count(F.lit(1)).alias("cnt"),
-        *[F.sum(f"below{i}").alias(f"below{i}") for i in range(n_pct)],
-    ).join(brackets, g + ["measure"], "inner")
+        *[F.sum(f"below{i}").alias(f"below{i}") for i in range(len(percents))],
+    )
+    # Values below each bracket, summed over the group's rows (one window pass),
+    # then one row per (candidate, percent) whose bracket holds the candidate.
     grp = Window.partitionBy(*g, "measure")
+    with_lo = counted.select(
+        "*", *[F.sum(f"below{i}").over(grp).alias(f"c_lo{i}") for i in range(len(percents))])
+    c = F.col("cand")
     per_pct = []
     for i, pct in enumerate(percents):
-        c = counted.select(
-            *g, "measure", "cand", "cnt",
-            F.lit(pct).alias("pct"),
-            F.col("b")[i]["k"].alias("k"),
-            F.sum(f"below{i}").over(grp).alias("c_lo"),
-            F.col("b")[i]["lo"].alias("lo"), F.col("b")[i]["hi"].alias("hi"),
-        ).where(F.col("cand").isNotNull()
-                & (F.col("lo").isNull() | (F.col("cand") >= F.col("lo")))
-                & (F.col("hi").isNull() | (F.col("cand") <= F.col("hi"))))
-        per_pct.append(c)
-    cands = per_pct[0]
-    for c in per_pct[1:]:
-        cands = cands.unionByName(c)
-
-    order = Window.partitionBy(*g, "measure", "pct").orderBy("cand").rowsBetween(
+        keep = c.isNull() | ((F.col(f"lo{i}").isNull() | (c >= F.col(f"lo{i}")))
+                             & (F.col(f"hi{i}").isNull() | (c <= F.col(f"hi{i}"))))
+        per_pct.append(F.struct(F.lit(pct).alias("pct"), F.col(f"k{i}").alias("k"),
+                                F.col(f"c_lo{i}").alias("c_lo"), keep.alias("keep")))
+    cands = with_lo.select(*g, "measure", "cand", "cnt", F.explode(F.array(*per_pct)).alias("_p")).where(
+        F.col("_p.keep")).select(*g, "measure", "cand", "cnt", "_p.pct", "_p.k", "_p.c_lo")
+
+    order = Window.partitionBy(*g, "measure", "pct").orderBy(F.col("cand").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = cands.withColumn("cum", F.col("c_lo") + F.sum("cnt").over(order))
-    picks = ranked.where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("cnt") < F.col("k")))
-
-    groups = stats.select(*g).distinct()
-    return _pivot(picks, groups, g, measures, percents, "cand")
+    counted_cand = F.when(F.col("cand").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
+    ranked = cands.withColumn("cum", F.col("c_lo") + F.sum(counted_cand).over(order))
+    is_pick = (F.col("cand").isNotNull() & (F.col("cum") >= F.col("k"))
+               & (F.col("cum") - F.col("cnt") < F.col("k")))
+    aggs = [
+        F.max(F.when(is_pick & (F.col("measure") == m) & (F.col("pct") == p), F.col("cand"))).alias(_out_name(m, p))
+        for m in measures for p in percents
+    ]
+    return ranked.groupBy(*g).agg(*aggs)
 
 
 def approx_group_percentiles(
