@@ -58,13 +58,26 @@ def increment_silver(spark: SparkSession, snapshot_root: str, stations: DataFram
     new = gated["rows"]
     stored = read_silver(spark, silver_root)
     if stored is not None:
-        touched = new.select(*schemas.SILVER_PARTITIONS).distinct()
-        stored = stored.join(touched, schemas.SILVER_PARTITIONS, "left_semi")
+        stored = touched_partitions(stored, new)
     merged = merge_incremental(stored, new).checkpoint(eager=True)
     write_silver(merged, silver_root)
     return gated["counts"]
 
 
+def touched_partitions(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows of the station-days that the new rows fall on.
+
+    The distinct days of the new batch (a handful: the sync day and the late
+    days it carries) become a static partition filter, so the scan lists and
+    reads only those day folders; a semi join on all four partition columns
+    then keeps exactly the touched station-days.
+    """
+    day = F.make_date("event_year", "event_month", "event_day")
+    days = [r[0] for r in new.select(day.alias("d")).distinct().collect()]
+    touched = new.select(*schemas.SILVER_PARTITIONS).distinct()
+    return stored.where(day.isin(days)).join(touched, schemas.SILVER_PARTITIONS, "left_semi")
+
+
 def gate_and_count(rows: DataFrame) -> dict:
     """Materialise a batch of new rows once, then count and gate the stored copy."""
     stored = rows.checkpoint(eager=True)
