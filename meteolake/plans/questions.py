@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meteolake import schemas
-from meteolake.functions.keys import md5_key
 from meteolake.functions.physics import air_density as density_expr
 from meteolake.functions.physics import wind_power_density as power_expr
 from meteolake.functions.timecols import local_parts, utc_parts
@@ -384,3 +383,57 @@ def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_partition_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings with their observation day as zero-padded strings."""
     return readings.date_partition_readings(decode_readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- lake health
+def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC month: readings, hours covered, hour coverage of the month,
+    readings per covered hour, and rows missing measures, a condition or a UV index.
+
+    Coverage below 1 shows gaps; more than one reading per hour shows irregular
+    or repeated readings, which inflate daily counts and sums.
+    """
+    obs = observations(spark, data_dir)
+    hour_slot = F.floor(F.unix_seconds("event_ts") / 3600)
+    missing = (F.col("temp").isNull() | F.col("pressure").isNull() | F.col("humidity").isNull()
+               | F.col("wind_speed").isNull() | F.col("clouds_pct").isNull())
+    uv = F.col("uv_index").isNotNull() & ~F.isnan("uv_index")
+    out = obs.groupBy("city", "event_year", "event_month").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct(hour_slot).alias("hours_covered"),
+        F.count(F.when(missing, 1)).alias("rows_missing_measures"),
+        F.count(F.when(F.col("weather_main").isNull(), 1)).alias("rows_missing_condition"),
+        F.count(F.when(uv, 1)).alias("rows_with_uv"),
+    )
+    hours_in_month = F.dayofmonth(F.last_day(F.make_date("event_year", "event_month", F.lit(1)))) * 24
+    return out.select(
+        "city", "event_year", "event_month", "readings", "hours_covered",
+        (F.col("hours_covered") / hours_in_month).alias("hour_coverage"),
+        (F.col("readings") / F.col("hours_covered")).alias("readings_per_hour"),
+        "rows_missing_measures", "rows_missing_condition", "rows_with_uv")
+
+
+def upload_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and upload month: files and records uploaded, days between
+    observation and upload (min, mean, max), and records already uploaded before.
+
+    A record counts as re-uploaded when the same station and instant arrived
+    under an earlier ingest date; the first arrival is found with one partial
+    aggregate per (station, instant) and joined back.
+    """
+    h = history(spark, data_dir).where(F.col("dt").isNotNull())
+    lookup = silver.provenance(stations(spark, data_dir), "manual_prefix")
+    rows = h.join(lookup, "manual_prefix", "left").select(
+        "manual_prefix", F.col("_station_city").alias("city"), "ingest_date", "file_name", "dt")
+    first = rows.groupBy("manual_prefix", "dt").agg(F.min("ingest_date").alias("first_ingest"))
+    late = F.datediff(F.col("ingest_date"), F.date_from_unix_date(F.floor(F.col("dt") / 86400).cast("int")))
+    j = rows.join(first, ["manual_prefix", "dt"], "inner")
+    return j.groupBy("manual_prefix", "city", F.year("ingest_date").alias("upload_year"),
+                     F.month("ingest_date").alias("upload_month")).agg(
+        F.countDistinct("file_name").alias("files"),
+        F.count(F.lit(1)).alias("records"),
+        F.min(late).alias("min_lateness_days"),
+        F.avg(late).alias("avg_lateness_days"),
+        F.max(late).alias("max_lateness_days"),
+        F.count(F.when(F.col("ingest_date") > F.col("first_ingest"), 1)).alias("reuploaded_records"),
+    )

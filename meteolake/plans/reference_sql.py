@@ -55,6 +55,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "monthly_temperature_extremes": ["hottest_days", "coldest_days"],
     "seasonal_temperature_extremes": ["monthly_temperature_extremes"],
     "date_partition_readings": ["decode_readings"],
+    "upload_lateness": ["station_lookup"],
 }
 
 # Questions whose statement is another relation evaluated over a different silver input.
