@@ -19,6 +19,7 @@ from meteolake.functions.physics import air_density as density_expr
 from meteolake.functions.physics import wind_power_density as power_expr
 from meteolake.functions.timecols import local_parts, utc_parts
 from meteolake.operators import gold, marts, reports, silver
+from meteolake.sources.scratch import ensure_checkpoint_dir
 from meteolake.streaming import readings
 
 
@@ -299,8 +300,15 @@ def coldest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_days_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw bronze records straight to the five best days per city-month; nothing is written."""
-    rows = silver.quality_gate(normalize_observations(spark, data_dir))
+    """Raw bronze records straight to the five best days per city-month.
+
+    Calibration needs two passes over the silver rows and scoring a third, so
+    the normalised rows are materialised once as a reliable checkpoint under
+    the shared checkpoint folder instead of being derived and deduplicated
+    three times; no table is written.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = silver.quality_gate(normalize_observations(spark, data_dir)).checkpoint(eager=True)
     keyed = gold.hourly_with_keys(gold.score_observations(rows))
     return marts.best_days(gold.daily_enriched(keyed))
 
