@@ -7,6 +7,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: point it at the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return spark.sparkContext.getCheckpointDir()
+    """Make ``DataFrame.checkpoint`` usable: point it at the configured shared folder.
+
+    A single-machine session (``local`` master) without one gets a fresh
+    temporary folder; on a cluster a missing setting is an error, because a
+    folder on one machine would not survive the loss of that machine.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="meteolake-checkpoints-"))
+        else:
+            shared_root(spark)
+    return sc.getCheckpointDir()

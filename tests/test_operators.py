@@ -25,6 +25,7 @@ RECORD = {
     "weather": [{"id": 500, "main": "Rain", "description": "lluvia ligera", "icon": None}],
     "visibility": None,
 }
+# A made-up one-station registry for the test.
 STATIONS = [(1, "Riohacha", "owapi_rio", "hist_test", 11.54, -72.92, -18000)]
 
 
