@@ -56,6 +56,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "seasonal_temperature_extremes": ["monthly_temperature_extremes"],
     "date_partition_readings": ["decode_readings"],
     "upload_lateness": ["station_lookup"],
+    "tag_provenance": ["station_lookup"],
 }
 
 # Questions whose statement is another relation evaluated over a different silver input.

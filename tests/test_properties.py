@@ -53,3 +53,24 @@ def test_normalisation_is_deterministic(spark, odd):
     a = sorted(map(str, questions.normalize_observations(spark, odd).select(*cols).collect()))
     b = sorted(map(str, questions.normalize_observations(spark, odd).repartition(5).select(*cols).collect()))
     assert a == b
+
+
+def test_run_time_is_one_value_per_run(spark, small):
+    tagged = questions.tag_provenance(spark, small)
+    assert tagged.select("etl_run_ts").distinct().count() == 1
+    assert tagged.where(F.col("etl_run_ts").isNull()).count() == 0
+
+
+def test_pivot_holds_the_long_form_values(spark, small):
+    from meteolake.operators import marts, reports
+    hours = marts.solar_by_hour(gold.hourly_named(gold.hourly_with_keys(
+        gold.score_observations(questions.observations(spark, small)))))
+    long = {(r.city_name, r.local_hour): r.v for r in
+            hours.groupBy("city_name", "local_hour").agg(F.avg("solar_idx_mean").alias("v")).collect()}
+    wide = reports.solar_hour_pivot(hours)
+    cities = [c for c in wide.columns if c != "local_hour"]
+    got = {(c, r.local_hour): r[c] for r in wide.collect() for c in cities if r[c] is not None}
+    assert got.keys() == long.keys()
+    assert all(abs(got[k] - long[k]) < 1e-12 for k in long)
+    one = reports.solar_hour_pivot(hours, cities=cities[:2], year=2024, month=6)
+    assert one.columns == ["local_hour"] + cities[:2]
