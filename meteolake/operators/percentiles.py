@@ -121,7 +121,10 @@ def exact_group_percentiles(
         F.count(F.lit(1)).alias("cnt"),
         *[F.sum(f"below{i}").alias(f"below{i}") for i in range(n_pct)],
     )
-    grp = Window.partitionBy(*g, "measure")
+    # ``wide`` is constant within a group; keeping it among the window keys lets
+    # a filter on it reach below the windows, so the slice branch reads only
+    # the wide groups' rows.
+    grp = Window.partitionBy(*g, "measure", "wide")
     with_lo = counted.select("*", *[F.sum(f"below{i}").over(grp).alias(f"c_lo{i}") for i in range(n_pct)])
 
     # One row per (candidate or slice, percent) whose bracket holds it, plus markers.
@@ -140,7 +143,7 @@ def exact_group_percentiles(
     cands = with_lo.select(*g, "measure", "wide", "cnt", F.explode(F.array(*per_pct)).alias("_p")).where(
         F.col("_p.keep")).select(*g, "measure", "wide", "cnt", "_p.*").drop("keep")
 
-    order = Window.partitionBy(*g, "measure", "pct").orderBy(F.col("key").asc_nulls_first()).rowsBetween(
+    order = Window.partitionBy(*g, "measure", "wide", "pct").orderBy(F.col("key").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = cands.withColumn(
         "cum", F.col("c_lo") + F.sum(F.when(F.col("key").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).over(order))
@@ -148,7 +151,7 @@ def exact_group_percentiles(
     narrow_values = ranked.select(*g, "measure", "pct", F.when(is_pick & ~F.col("wide"), F.col("key")).alias("value"))
 
     # Wide groups: read again only the values of the slice that holds rank k.
-    chosen = ranked.where(is_pick & F.col("wide")).select(
+    chosen = ranked.where(F.col("wide")).where(is_pick).select(
         *g, "measure", "pct", "k", "lo", "hi", F.col("key").cast("int").alias("slice"),
         (F.col("cum") - F.col("cnt")).alias("c_before"))
     in_slice = long.join(F.broadcast(chosen), g + ["measure"], "inner").where(
