@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from meteolake import schemas
 
@@ -134,3 +134,17 @@ def seasonal_temperature_extremes(monthly: DataFrame) -> DataFrame:
     """Monthly extremes averaged over years per city, calendar month and type."""
     value = F.when(F.col("type") == "hot", F.col("max_temp")).otherwise(F.col("min_temp"))
     return monthly.groupBy("city_name", "month", "type").agg(F.avg(value).alias("temp"))
+
+
+def monthly_renewable_ranking(daily: DataFrame) -> DataFrame:
+    """Cities ranked by mean daily renewable score within each year-month.
+
+    rank 1 is the best site of the month; equal means share a rank and the
+    next rank skips (standard competition ranking). The ranking window holds
+    one row per city and month, so its size follows the number of stations.
+    """
+    means = daily.groupBy("year", "month", "city_name").agg(
+        F.avg("rps_day").alias("rps_day_mean"), F.count(F.lit(1)).alias("days"))
+    w = Window.partitionBy("year", "month").orderBy(F.col("rps_day_mean").desc_nulls_last())
+    return means.select("year", "month", year_month().alias("year_month"), "city_name", "rps_day_mean", "days",
+                        F.rank().over(w).alias("rank"))

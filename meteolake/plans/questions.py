@@ -393,6 +393,11 @@ def date_partition_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.date_partition_readings(decode_readings(spark, data_dir))
 
 
+def monthly_renewable_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities ranked by mean daily renewable score within each year-month."""
+    return reports.monthly_renewable_ranking(_daily(spark, data_dir))
+
+
 # ---------------------------------------------------------------- lake health
 def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC month: readings, hours covered, hour coverage of the month,

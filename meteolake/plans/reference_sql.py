@@ -57,6 +57,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "date_partition_readings": ["decode_readings"],
     "upload_lateness": ["station_lookup"],
     "tag_provenance": ["station_lookup"],
+    "monthly_renewable_ranking": ["enrich_facts"],
 }
 
 # Questions whose statement is another relation evaluated over a different silver input.
