@@ -15,6 +15,11 @@ station that holds a large share of all rows does not become one huge task:
 3. A running sum over the small candidate table, ordered by value, finds the
    first value whose cumulative count reaches k.
 
+A group so large that even its bracket would hold more than ``max_candidates``
+values counts equal-width slices of the bracket in step 2 instead of values;
+the running sum then picks the slice holding rank k, and only that slice's
+values are read again and ranked.
+
 ``approx_group_percentiles`` is the one-pass sketch alone, for callers who can
 accept a bounded rank error.
 """
