@@ -11,6 +11,7 @@ from meteolake.llm.decontaminate import find_contamination
 from meteolake.llm.html_text import extract_text
 from meteolake.llm.ngram_join import near_duplicates
 from meteolake.llm.quality import quality_rules
+from meteolake.llm.repeated_text import remove_repeats
 from meteolake.llm.secrets import BASE_KINDS, RULES, find_secrets, span_text
 from meteolake.llm.shards import shard_by_bytes
 from meteolake.llm.tables import table
@@ -58,6 +59,11 @@ def document_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataF
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return remove_repeats(table(spark, sf_dir, "documents"), with_text=False)
+
+
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Offset, length and checksum of every document's ids, read back from a written token store."""
     return read_tokens(write_tokens(table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json")), with_ids=False)

@@ -20,7 +20,7 @@ _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 17  # bytes hashed at a time: the 8-byte sums stay in the cache
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole word (a bijection)."""
     x = x ^ (x >> np.uint64(32))
     x = x * np.uint64(0xD6E8FEB86659FD93)
@@ -35,10 +35,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-_VALUE = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _UP, _DOWN = _powers(_BASE, _SEGMENT), _powers(pow(_BASE, -1, 1 << 64), _SEGMENT)
 #: One odd factor for each place in an n-gram.
-_PLACE = _mix(np.arange(1001, 1033, dtype=np.uint64)) | np.uint64(1)
+_PLACE = mix(np.arange(1001, 1033, dtype=np.uint64)) | np.uint64(1)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], size: int = 4 << 20, rows: int = 60_000) -> Iterator[pa.RecordBatch]:
@@ -77,7 +77,7 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(_VALUE[raw[lo:lo + n]] * up[:n], out=sums[1:])
         out[i:j] = (sums[ends[i:j] - lo] - sums[starts[i:j] - lo]) * down[starts[i:j] - lo]
         i = j
-    return _mix(out), np.searchsorted(starts, offsets)
+    return mix(out), np.searchsorted(starts, offsets)
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
@@ -88,7 +88,7 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     total = words[:m] * _PLACE[0]
     for k in range(1, n):
         total += words[k:k + m] * _PLACE[k]
-    return _mix(total)
+    return mix(total)
 
 
 def shingle_sets(texts: Sequence[bytes], n: int) -> list[np.ndarray]:
@@ -101,3 +101,11 @@ def shingle_sets(texts: Sequence[bytes], n: int) -> list[np.ndarray]:
         else:
             out.append(ngrams(words[lo:hi], int(hi - lo)) if hi > lo else words[:0])
     return out
+
+
+def byte_ngrams(raw: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n bytes from each byte on."""
+    up, down = (_UP, _DOWN) if len(raw) <= _SEGMENT else (_powers(_BASE, len(raw)), _powers(pow(_BASE, -1, 1 << 64), len(raw)))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_VALUE[raw] * up[:len(raw)], out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * down[:max(len(raw) - n + 1, 0)])
