@@ -12,7 +12,7 @@ n-grams is cut into fragments, and each fragment is handled on its own.
 3. Overlaps of a candidate pair are counted fragment by fragment and summed.
 
 Copies collapse to one set before any join. In a large group of near copies the
-pairs are not all formed: first every document is held against two pivots of
+pairs are not all formed: first every document is held against one pivot of
 each n-gram it shares, then only pairs that those links left in different
 components are tried. A pair skipped is already in one component, so the
 components are those of all links.
@@ -116,25 +116,23 @@ def _candidate_sets(percent: int):
         rows = []
         for i in np.unique(owner):
             lo, hi = np.searchsorted(owner, [i, i + 1])
-            place = np.arange(hi - lo) + sizes[i] - (hi - lo)  # behind the n-grams that no other set holds
+            first = sizes[i] - (hi - lo)  # behind the n-grams that no other set holds
+            prefix = int(sizes[i] - need[i] + 1 - first)
             part = (grams[lo:hi] >> np.uint64(62)).astype(int)
-            for s in range(_SEGMENTS):
-                own = part == s
-                rows.append((members[16 * i:16 * i + 16], sizes[i], s, grams[lo:hi][own].view(np.int64), place[own],
-                             int((place[own] <= sizes[i] - need[i]).sum())))
-        kinds = [pa.binary(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()]
+            rows.append((members[16 * i:16 * i + 16], sizes[i], first, grams[lo:lo + prefix].view(np.int64),
+                         [grams[lo:hi][part == s].view(np.int64) for s in range(_SEGMENTS)]))
+        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int64()))]
         columns = list(zip(*rows)) or [()] * len(kinds)
-        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)],
-                        names=["set_key", "n", "segment", "grams", "places", "n_prefix"])
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["set_key", "n", "first", "prefix", "segments"])
     return run
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough: overlaps counted in each segment, then summed."""
-    a = sets.select(F.col("set_key").alias("a"), "segment", F.col("n").alias("n_a"), F.col("grams").alias("g_a"))
-    b = sets.select(F.col("set_key").alias("b"), "segment", F.col("n").alias("n_b"), F.col("grams").alias("g_b"))
-    overlap = F.sum(F.size(F.array_intersect("g_a", "g_b")))
-    return (pairs.join(a, "a").join(b, ["b", "segment"]).groupBy("a", "b", "n_a", "n_b").agg(overlap.alias("both"))
+    a = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("segments").alias("s_a"))
+    b = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("segments").alias("s_b"))
+    partial = F.zip_with("s_a", "s_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", F.aggregate(partial, F.lit(0), lambda x, y: x + y).alias("both"))
             .where(F.col("both") * 100 >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b"))
 
 
@@ -150,12 +148,11 @@ def near_duplicate_sets(docs: DataFrame, n: int = 5, percent: int = 75, fragment
         _shared_ngrams, "block binary, owner binary, grams binary, counts binary, sizes binary, members binary")
     sets = stored(shared.groupBy("block").applyInArrow(
         _candidate_sets(percent),
-        "set_key binary, n long, segment int, grams array<long>, places array<long>, n_prefix int",
-    ).dropDuplicates(["set_key", "segment"]), "ngram-sets")
+        "set_key binary, n long, first long, prefix array<long>, segments array<array<long>>",
+    ).dropDuplicates(["set_key"]), "ngram-sets")
 
-    prefix = F.arrays_zip(F.slice("grams", 1, F.col("n_prefix")).alias("g"), F.slice("places", 1, F.col("n_prefix")).alias("p"))
-    posts = (sets.where("n_prefix > 0").select("set_key", "n", F.explode(prefix).alias("x"))
-             .select("set_key", "n", F.col("x.g").alias("gram"), F.col("x.p").alias("place")))
+    posts = sets.select("set_key", "n", "first", F.posexplode("prefix").alias("i", "gram")).select(
+        "set_key", "n", "gram", (F.col("first") + F.col("i")).alias("place"))
 
     def reachable(x: str, y: str):
         """Whether the sets can still overlap enough if this n-gram is the first they share."""
@@ -166,22 +163,24 @@ def near_duplicate_sets(docs: DataFrame, n: int = 5, percent: int = 75, fragment
         return [F.least(f"{x}.set_key", f"{y}.set_key").alias("a"), F.greatest(f"{x}.set_key", f"{y}.set_key").alias("b")]
 
     draw = F.struct(F.xxhash64("gram", "set_key").alias("draw"), "set_key", "n", "place")
-    pivots = (posts.groupBy("gram").agg(F.min(draw).alias("lo"), F.max(draw).alias("hi")).where("lo.set_key != hi.set_key")
-              .select("gram", F.explode(F.array("lo", "hi")).alias("v")).select("gram", "v.set_key", "v.n", "v.place"))
+    pivots = posts.groupBy("gram").agg(F.min(draw).alias("v"), F.count(F.lit(1)).alias("sets")).where("sets > 1").select(
+        "gram", "v.set_key", "v.n", "v.place")
     stars = (posts.alias("p").join(pivots.alias("v"), "gram")
              .where((F.col("p.set_key") != F.col("v.set_key")) & reachable("p", "v")).select(*ordered("p", "v")).distinct())
     links = stored(_links(stars, sets, percent), "ngram-links")
     roots = connected_components(links)
 
-    # What is left: n-grams whose holders lie in several components, and of those only pairs across components.
+    # What is left: pairs across components. Only sets outside an n-gram's largest component look for partners.
     placed = stored(posts.join(roots.withColumnRenamed("id", "set_key"), "set_key", "left")
                     .withColumn("root", F.coalesce("root", "set_key")), "ngram-postings")
-    groups = placed.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("size"))
-    across = groups.alias("x").join(groups.alias("y"), "gram").where(F.col("x.root") < F.col("y.root")).select(
-        "gram", F.col("x.root").alias("root"), F.col("y.root").alias("other"))
-    rest = (across.join(placed.alias("x"), ["gram", "root"]).select("gram", "other", F.struct("set_key", "n", "place").alias("x"))
-            .join(placed.select("gram", F.col("root").alias("other"), F.struct("set_key", "n", "place").alias("y")), ["gram", "other"])
-            .where(reachable("x", "y")).select(*ordered("x", "y")).distinct())
+    largest = (placed.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("gram").agg(F.max(F.struct("size", "root")).alias("top"), F.count(F.lit(1)).alias("roots"))
+               .where("roots > 1").select("gram", F.col("top.root").alias("main")))
+    several = placed.join(largest, "gram")
+    x, y = several.where("root != main").alias("x"), several.alias("y")
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.set_key") < F.col("y.set_key"))
+    rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.root") != F.col("y.root")) & once & reachable("x", "y"))
+            .select(*ordered("x", "y")).distinct())
     more = stored(_links(rest, sets, percent), "ngram-links")
     return connected_components(links.unionByName(more)).withColumnRenamed("id", "set_key")
 
