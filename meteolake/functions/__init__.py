@@ -3,10 +3,10 @@
 from meteolake.functions.bins import categorize
 from meteolake.functions.keys import md5_key, bounded_hash_key
 from meteolake.functions.physics import air_density, wind_power_density
-from meteolake.functions.scaling import normalize_with_guard, unit_clamp
+from meteolake.functions.scaling import unit_scaled
 from meteolake.functions.timecols import utc_parts, local_parts
 
 __all__ = [
     "categorize", "md5_key", "bounded_hash_key", "air_density", "wind_power_density",
-    "normalize_with_guard", "unit_clamp", "utc_parts", "local_parts",
+    "unit_scaled", "utc_parts", "local_parts",
 ]

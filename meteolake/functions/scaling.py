@@ -7,19 +7,11 @@ from pyspark.sql import Column, functions as F
 from meteolake import settings as S
 
 
-def _clean(x: Column) -> Column:
-    """Null and NaN become 0."""
-    return F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x)
-
-
-def normalize_with_guard(x: Column, lo: Column, hi: Column, min_span: float = S.MIN_SCALE_SPAN) -> Column:
-    """(x - lo) / (hi - lo), or 0 when the span is null or smaller than min_span in size."""
-    span = hi - lo
-    scaled = F.when(span.isNull() | (F.abs(span) < F.lit(min_span)), F.lit(0.0)).otherwise(
-        F.try_divide(x - lo, span))
-    return scaled
-
-
-def unit_clamp(x: Column) -> Column:
-    """Null and NaN become 0 before clamping to [0, 1]."""
-    return F.least(F.greatest(_clean(x), F.lit(0.0)), F.lit(1.0))
+def unit_scaled(x: Column, lo: Column, hi: Column, min_span: float = S.MIN_SCALE_SPAN) -> Column:
+    """The place of x between lo and hi, limited to [0, 1].
+
+    0 where x or a bound is null or NaN, and where the bounds are closer than ``min_span``.
+    """
+    place = F.nanvl(F.try_divide(x - lo, hi - lo), F.lit(0.0))
+    usable = F.abs(hi - lo) >= min_span
+    return F.when(usable, F.greatest(F.least(F.coalesce(place, F.lit(0.0)), F.lit(1.0)), F.lit(0.0))).otherwise(0.0)

@@ -58,10 +58,10 @@ def day_vs_last_year(daily: DataFrame, compare_date: _dt.date | str,
                      min_baseline: float = S.MIN_BASELINE) -> DataFrame:
     """Each city's daily score on a date against the same date twelve months earlier."""
     d = F.to_date(F.lit(str(compare_date)))
-    today = daily.where(F.col("date") == d).select("city_name", F.col("rps_day").alias("rps_today"))
-    last = daily.where(F.col("date") == F.add_months(d, -12)).select(
-        "city_name", F.col("rps_day").alias("rps_last_year"))
-    j = today.join(last, "city_name", "left")
+    before, now = F.add_months(d, -12), F.col("date") == d
+    j = (daily.where(F.col("date").isin(d, before)).groupBy("city_name")
+         .agg(F.max(F.when(now, F.col("rps_day"))).alias("rps_today"), F.max(F.when(~now, F.col("rps_day"))).alias("rps_last_year"),
+              F.count(F.when(now, 1)).alias("_days")).where("_days > 0"))
     diff = F.col("rps_today") - F.col("rps_last_year")
     pct = F.when(F.col("rps_last_year").isNull() | (F.abs(F.col("rps_last_year")) < F.lit(min_baseline)),
                  F.lit(None).cast("double")).otherwise(F.lit(100.0) * diff / F.col("rps_last_year"))

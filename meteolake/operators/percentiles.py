@@ -15,10 +15,10 @@ station that holds a large share of all rows does not become one huge task:
 3. A running sum over the small candidate table, ordered by value, finds the
    first value whose cumulative count reaches k.
 
-A group so large that even its bracket would hold more than ``max_candidates``
-values counts equal-width slices of the bracket in step 2 instead of values;
-the running sum then picks the slice holding rank k, and only that slice's
-values are read again and ranked.
+The brackets are written to the shared work folder and read back, so Spark knows
+their size when it joins them to the values: a small table is broadcast before
+any value is shuffled. A larger one is joined on a salted key, which spreads the
+values of a hot group over ``SALTS`` tasks until they are counted.
 
 ``approx_group_percentiles`` is the one-pass sketch alone, for callers who can
 accept a bounded rank error.
@@ -31,6 +31,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from meteolake import settings as S
+from meteolake.sources.scratch import written
+
+#: Tasks over which the values of one group are spread while they are counted.
+SALTS = 16
 
 
 def _clean(c: Column) -> Column:
@@ -58,22 +62,12 @@ def exact_group_percentiles(
     measures: Mapping[str, str],
     percents: Sequence[int] = (S.LOWER_PERCENT, S.UPPER_PERCENT),
     accuracy: int = 10_000,
-    max_candidates: int = 1_000_000,
-    buckets: int = 4096,
 ) -> DataFrame:
     """Exact discrete percentiles per group: one row per group present in ``df``.
 
     ``measures`` maps an output prefix to a column; output columns are
     ``<prefix>_p<percent>``, null when the measure has no value in the group.
     ``accuracy`` only sets the width of the candidate bracket, never the result.
-
-    A group whose bracket could hold more than ``max_candidates`` values (it has
-    more than ``max_candidates * accuracy / 10`` values) tallies ``buckets``
-    equal-width slices of its bracket instead of the values themselves; only
-    the slice holding the target rank is read again and ranked. At most
-    ``total rows / that size`` groups can be that large, which bounds the
-    broadcast table that selects those slices; when no group is that large,
-    adaptive execution drops the second read as an empty join.
     """
     g = list(group_cols)
     n_pct = len(percents)
@@ -91,97 +85,43 @@ def exact_group_percentiles(
     # Per percent i: target rank k_i = ceil(n * pct / 100) in exact integer
     # arithmetic and the bracket [lo_i, hi_i] around it (the group's extremes
     # where the bracket reaches past either end).
-    wide = F.col("n") * F.lit(2 * margin + 2.0 / accuracy) > F.lit(float(max_candidates))
     bracket = []
     for i, pct in enumerate(percents):
         p = pct / 100.0
         lo = F.col("q")[2 * i] if p - margin > 0 else F.col("vmin")
         hi = F.col("q")[2 * i + 1] if p + margin < 1 else F.col("vmax")
         bracket += [F.expr(f"(n * {pct} + 99) div 100").alias(f"k{i}"), lo.alias(f"lo{i}"), hi.alias(f"hi{i}")]
-    brackets = stats.select(*g, "measure", wide.alias("wide"), *bracket)
+    brackets = written(stats.select(*g, "measure", *bracket), "percentile-brackets")
     bracket_cols = [c for i in range(n_pct) for c in (f"k{i}", f"lo{i}", f"hi{i}")]
-
     v = F.col("v")
 
-    def inside(i: int) -> Column:
-        return v.isNotNull() & (v >= F.col(f"lo{i}")) & (v <= F.col(f"hi{i}"))
+    def inside(value: Column, i: int) -> Column:
+        return value.isNotNull() & (value >= F.col(f"lo{i}")) & (value <= F.col(f"hi{i}"))
 
     in_any = F.lit(False)
     for i in range(n_pct):
-        in_any = in_any | inside(i)
-
-    # Pass over the values: every row joins its group's bracket row. Narrow
-    # groups keep in-bracket values as candidates; wide groups keep the slice
-    # number instead. Rows outside every bracket collapse into one marker row
-    # per group, which also keeps groups without values.
-    tagged = long.join(brackets, g + ["measure"], "inner").select(
-        *g, "measure", "wide", *bracket_cols,
-        F.when(~F.col("wide") & in_any, v).alias("cand"),
-        *[F.when(F.col("wide") & inside(i), _slice(v, f"lo{i}", f"hi{i}", buckets)).alias(f"slice{i}")
-          for i in range(n_pct)],
-        *[(v.isNotNull() & (v < F.col(f"lo{i}"))).cast("int").alias(f"below{i}") for i in range(n_pct)],
-    )
-    slices = [f"slice{i}" for i in range(n_pct)]
-    counted = tagged.groupBy(*g, "measure", "wide", *bracket_cols, "cand", *slices).agg(
-        F.count(F.lit(1)).alias("cnt"),
-        *[F.sum(f"below{i}").alias(f"below{i}") for i in range(n_pct)],
-    )
-    # ``wide`` is constant within a group; keeping it among the window keys lets
-    # a filter on it reach below the windows, so the slice branch reads only
-    # the wide groups' rows.
-    grp = Window.partitionBy(*g, "measure", "wide")
-    with_lo = counted.select("*", *[F.sum(f"below{i}").over(grp).alias(f"c_lo{i}") for i in range(n_pct)])
-
-    # One row per (candidate or slice, percent) whose bracket holds it, plus markers.
-    marker = F.col("cand").isNull()
-    for sl in slices:
-        marker = marker & F.col(sl).isNull()
-    per_pct = []
-    for i, pct in enumerate(percents):
-        c = F.col("cand")
-        narrow_in = c.isNotNull() & (c >= F.col(f"lo{i}")) & (c <= F.col(f"hi{i}"))
-        key = F.coalesce(F.when(narrow_in, c), F.col(f"slice{i}").cast("double"))
-        per_pct.append(F.struct(
-            F.lit(pct).alias("pct"), F.col(f"k{i}").alias("k"), F.col(f"c_lo{i}").alias("c_lo"),
-            F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"),
-            key.alias("key"), (marker | key.isNotNull()).alias("keep")))
-    cands = with_lo.select(*g, "measure", "wide", "cnt", F.explode(F.array(*per_pct)).alias("_p")).where(
-        F.col("_p.keep")).select(*g, "measure", "wide", "cnt", "_p.*").drop("keep")
-
-    order = Window.partitionBy(*g, "measure", "wide", "pct").orderBy(F.col("key").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = cands.withColumn(
-        "cum", F.col("c_lo") + F.sum(F.when(F.col("key").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).over(order))
-    is_pick = F.col("key").isNotNull() & (F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("cnt") < F.col("k"))
-    narrow_values = ranked.select(*g, "measure", "pct", F.when(is_pick & ~F.col("wide"), F.col("key")).alias("value"))
-
-    # Wide groups: read again only the values of the slice that holds rank k.
-    chosen = ranked.where(F.col("wide")).where(is_pick).select(
-        *g, "measure", "pct", "k", "lo", "hi", F.col("key").cast("int").alias("slice"),
-        (F.col("cum") - F.col("cnt")).alias("c_before"))
-    in_slice = long.join(F.broadcast(chosen), g + ["measure"], "inner").where(
-        v.isNotNull() & (v >= F.col("lo")) & (v <= F.col("hi"))
-        & (_slice(v, "lo", "hi", buckets) == F.col("slice")))
-    tally = in_slice.groupBy(*g, "measure", "pct", "k", "c_before", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    by_value = Window.partitionBy(*g, "measure", "pct").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked_slice = tally.withColumn("cum", F.col("c_before") + F.sum("cnt").over(by_value))
-    wide_values = ranked_slice.where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("cnt") < F.col("k"))).select(
-        *g, "measure", "pct", F.col("v").alias("value"))
-
-    values = narrow_values.unionByName(wide_values)
-    aggs = [
-        F.max(F.when((F.col("measure") == m) & (F.col("pct") == p), F.col("value"))).alias(_out_name(m, p))
-        for m in measures for p in percents
-    ]
-    return values.groupBy(*g).agg(*aggs)
-
-
-def _slice(v: Column, lo: str, hi: str, buckets: int) -> Column:
-    """Equal-width slice number 0..buckets-1 of v within [lo, hi]; 0 when the bracket is one value."""
-    span = F.col(hi) - F.col(lo)
-    raw = F.floor((v - F.col(lo)) / span * F.lit(float(buckets)))
-    return F.when(span > 0, F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+        in_any = in_any | inside(v, i)
+
+    # Pass over the values: those inside a bracket stay as candidates. The others
+    # collapse into one marker row per group, which also keeps groups without values.
+    salted = brackets.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    tagged = long.withColumn("salt", F.pmod(F.hash("v"), F.lit(SALTS))).join(salted, [*g, "measure", "salt"]).select(
+        *g, "measure", *bracket_cols, F.when(in_any, v).alias("cand"),
+        *[(v.isNotNull() & (v < F.col(f"lo{i}"))).cast("int").alias(f"below{i}") for i in range(n_pct)])
+    counted = tagged.groupBy(*g, "measure", *bracket_cols, "cand").agg(
+        F.count(F.lit(1)).alias("cnt"), *[F.sum(f"below{i}").alias(f"below{i}") for i in range(n_pct)])
+
+    # The first candidate whose running count, from the values below the bracket on, reaches the rank.
+    group = Window.partitionBy(*g, "measure")
+    upto = group.orderBy(F.col("cand").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picks = []
+    for i in range(n_pct):
+        held = F.when(inside(F.col("cand"), i), F.col("cnt")).otherwise(F.lit(0))
+        reached = F.sum(f"below{i}").over(group) + F.sum(held).over(upto)
+        picks.append(F.when((held > 0) & (reached >= F.col(f"k{i}")) & (reached - held < F.col(f"k{i}")), F.col("cand")).alias(f"value{i}"))
+    values = counted.select(*g, "measure", *picks)
+    return values.groupBy(*g).agg(*[
+        F.max(F.when(F.col("measure") == m, F.col(f"value{i}"))).alias(_out_name(m, pct)) for m in measures for i, pct in enumerate(percents)])
 
 
 def approx_group_percentiles(

@@ -21,9 +21,9 @@ def solar_hour_pivot(solar_hours: DataFrame, cities: Sequence[str] | None = None
         df = df.where(F.col("year") == year)
     if month is not None:
         df = df.where(F.col("month") == month)
-    grouped = df.groupBy("local_hour")
-    pivoted = grouped.pivot("city_name", list(cities)) if cities else grouped.pivot("city_name")
-    return pivoted.agg(F.avg("solar_idx_mean")).orderBy("local_hour")
+    if not cities:  # one column each, so the list is as short as a table is wide
+        cities = [r["city_name"] for r in df.select("city_name").distinct().orderBy("city_name").collect()]
+    return df.groupBy("local_hour").pivot("city_name", list(cities)).agg(F.avg("solar_idx_mean")).orderBy("local_hour")
 
 
 def hour_profile(mart: DataFrame, value: str) -> DataFrame:

@@ -135,18 +135,21 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str, options: G
     A scoped run (years, months or cities) calibrates and scores only the scoped
     rows, merges the dimensions by key instead of replacing them, and replaces
     only the fact partitions it covers; an unscoped run replaces every table.
+    City coordinates always come from the whole silver table.
     The marts are then rebuilt from the whole stored gold tables.
     Returns the path of every table written.
     """
     opts = options or GoldOptions()
     ensure_checkpoint_dir(spark)
-    silver = gold.filter_scope(read_table(spark, silver_root), opts.years, opts.months, opts.cities)
+    stored_silver = read_table(spark, silver_root)
+    scope = {"event_year": opts.years, "event_month": opts.months}
+    silver = gold.restrict(stored_silver, scope | {"city": opts.cities})
     cap = opts.max_records_per_file
     out: dict[str, str] = {}
 
     dims = {
         "dim_date": (gold.dim_date(silver), schemas.DIM_DATE, ["date_key"]),
-        "dim_city": (gold.dim_city(silver), schemas.DIM_CITY, ["city_key"]),
+        "dim_city": (gold.dim_city(stored_silver), schemas.DIM_CITY, ["city_key"]),
         "dim_weather_condition": (gold.dim_weather_condition(silver), schemas.DIM_WEATHER, ["weather_key"]),
     }
     for name, (df, schema, key) in dims.items():
@@ -162,7 +165,7 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str, options: G
     out["fact_weather_hourly"] = hourly_path
 
     stored_hourly = spark.read.schema(schemas.FACT_HOURLY).parquet(hourly_path)
-    daily = gold.fact_daily(_scope_keys(stored_hourly, opts))
+    daily = gold.fact_daily(gold.restrict(stored_hourly, scope | {"city_key": [text_key(c) for c in opts.cities or ()]}))
     daily_path = _path(gold_root, "fact_weather_daily")
     _write_fact(daily, daily_path, schemas.FACT_DAILY_PARTITIONS, opts.scoped, cap)
     out["fact_weather_daily"] = daily_path
@@ -171,18 +174,6 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str, options: G
     return out
 
 
-def _scope_keys(fact: DataFrame, opts: GoldOptions) -> DataFrame:
-    """Restrict a stored fact to the run's scope through its partition columns."""
-    cond = F.lit(True)
-    if opts.years:
-        cond = cond & F.col("event_year").isin(list(opts.years))
-    if opts.months:
-        cond = cond & F.col("event_month").isin(list(opts.months))
-    if opts.cities:
-        cond = cond & F.col("city_key").isin([text_key(c) for c in opts.cities])
-    return fact.where(cond)
-
-
 def _write_fact(df: DataFrame, path: str, partitions: Sequence[str], scoped: bool, cap: int | None) -> None:
     mode = "dynamic" if scoped else "static"
     writer = (df.hint("rebalance", *partitions).write.mode("overwrite")

@@ -175,7 +175,7 @@ def merge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold
 def filter_scope(spark: SparkSession, data_dir: str, years=(2024,), months=(6, 7, 8), cities=None) -> DataFrame:
     """Observations restricted to the given years, months and cities."""
-    return gold.filter_scope(observations(spark, data_dir), years, months, cities)
+    return gold.restrict(observations(spark, data_dir), {"event_year": years, "event_month": months, "city": cities})
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

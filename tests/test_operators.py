@@ -10,7 +10,7 @@ from meteolake import schemas
 from meteolake.functions.bins import categorize
 from meteolake.functions.keys import md5_key, text_key
 from meteolake.functions.physics import air_density, wind_power_density
-from meteolake.functions.scaling import normalize_with_guard, unit_clamp
+from meteolake.functions.scaling import unit_scaled
 from meteolake.functions.timecols import local_parts, utc_parts
 from meteolake.operators import gold, marts, reports, silver
 
@@ -209,7 +209,7 @@ def test_merge_new_beats_stored_and_is_idempotent(spark):
 
 def test_normalize_guard_and_clamp(spark):
     df = spark.createDataFrame([(5.0,), (15.0,), (25.0,), (None,), (float("nan"),)], "x double")
-    got = [r[0] for r in df.select(unit_clamp(normalize_with_guard(F.col("x"), F.lit(10.0), F.lit(20.0)))).collect()]
+    got = [r[0] for r in df.select(unit_scaled(F.col("x"), F.lit(10.0), F.lit(20.0))).collect()]
     assert got == [0.0, 0.5, 1.0, 0.0, 0.0]
 
 

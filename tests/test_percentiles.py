@@ -41,16 +41,12 @@ def _brute(rows, pct):
     return out
 
 
-@pytest.mark.parametrize("seed,accuracy,max_candidates,buckets", [
-    (1, 50, 1_000_000, 4096), (2, 200, 1_000_000, 4096), (3, 10_000, 1_000_000, 4096),
-    # Small limits send the larger groups through the slice path.
-    (4, 50, 20, 4), (5, 200, 5, 7), (6, 40, 1, 2),
-])
-def test_exact_matches_brute_force(spark, seed, accuracy, max_candidates, buckets):
+@pytest.mark.parametrize("seed,accuracy", [(1, 50), (2, 200), (3, 10_000), (6, 40)])
+def test_exact_matches_brute_force(spark, seed, accuracy):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "g string, m int, x double, y double").repartition(7)
     got = {(r.g, r.m): r for r in exact_group_percentiles(
-        df, ["g", "m"], MEASURES, (5, 50, 95), accuracy, max_candidates, buckets).collect()}
+        df, ["g", "m"], MEASURES, (5, 50, 95), accuracy).collect()}
     for pct in (5, 50, 95):
         want = _brute(rows, pct)
         for (key, k), v in want.items():
@@ -60,10 +56,9 @@ def test_exact_matches_brute_force(spark, seed, accuracy, max_candidates, bucket
 def test_extreme_percents_and_single_values(spark):
     rows = [("a", 1, float(i), 1.0) for i in range(300)] + [("b", 1, 7.0, None)]
     df = spark.createDataFrame(rows, "g string, m int, x double, y double")
-    for limit in (1_000_000, 1):
-        got = {r.g: r for r in exact_group_percentiles(df, ["g", "m"], MEASURES, (1, 100), 100, limit, 3).collect()}
-        assert (got["a"].a_p1, got["a"].a_p100, got["a"].b_p1, got["a"].b_p100) == (2.0, 299.0, 1.0, 1.0)
-        assert (got["b"].a_p1, got["b"].a_p100, got["b"].b_p1) == (7.0, 7.0, None)
+    got = {r.g: r for r in exact_group_percentiles(df, ["g", "m"], MEASURES, (1, 100), 100).collect()}
+    assert (got["a"].a_p1, got["a"].a_p100, got["a"].b_p1, got["a"].b_p100) == (2.0, 299.0, 1.0, 1.0)
+    assert (got["b"].a_p1, got["b"].a_p100, got["b"].b_p1) == (7.0, 7.0, None)
 
 
 def test_exact_independent_of_partitioning(spark):

@@ -47,13 +47,15 @@ def test_decode_and_partition_edge_cases(spark):
             '"datetime_utc":"2024-03-05T17:00:00Z","temp_c":15.0,"humidity":62,"pressure":1013,"wind_speed":10.0}')
     values = [good, good[:40], "{}", "", "not json", good.replace("2024-03-05T17:00:00Z", "2024-02-30T10:00:00Z"),
               good.replace("2024-03-05T17:00:00Z", "2024-03-05 17:00:00"), good.replace('"humidity":62', '"humidity":62.0'),
-              None, good.replace('"temp_c":15.0', '"temp_c":NaN'), good.replace('"source":"openweather"', "'source':'x'")]
+              None, good.replace('"temp_c":15.0', '"temp_c":NaN'), good.replace('"source":"openweather"', "'source':'x'"),
+              good + " trailing", good + good, f"{good},{good}", f"[{good}]", f" {good} "]
     raw = spark.createDataFrame([(0, i, v.encode() if v is not None else None) for i, v in enumerate(values)],
                                 "partition int, offset long, value binary")
     rows = {r.offset: r for r in readings.date_partition_readings(readings.decode_readings(raw)).collect()}
     assert (rows[0].city, rows[0].humidity, rows[0].year, rows[0].month, rows[0].day) == ("Riohacha ", 62.0, "2024", "03", "05")
-    for i in (1, 2, 3, 4, 8, 9, 10):
+    for i in (1, 2, 3, 4, 8, 9, 10, 11, 12, 13, 14):
         assert all(rows[i][c] is None for c in schemas.READING_COLUMNS + ["year"])
+    assert rows[15].city == "Riohacha "
     assert rows[5].year is None and rows[5].city == "Riohacha "
     assert rows[6].year is None
     assert rows[7].humidity == 62.0
