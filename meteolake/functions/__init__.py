@@ -1,12 +1,12 @@
 """Column expressions: pure, JVM-side building blocks with no actions."""
 
 from meteolake.functions.bins import categorize
-from meteolake.functions.keys import md5_key, bounded_hash_key
+from meteolake.functions.keys import md5_key
 from meteolake.functions.physics import air_density, wind_power_density
 from meteolake.functions.scaling import unit_scaled
 from meteolake.functions.timecols import utc_parts, local_parts
 
 __all__ = [
-    "categorize", "md5_key", "bounded_hash_key", "air_density", "wind_power_density",
+    "categorize", "md5_key", "air_density", "wind_power_density",
     "unit_scaled", "utc_parts", "local_parts",
 ]

@@ -17,11 +17,6 @@ def md5_key(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
-def bounded_hash_key(text: Column, max_value: int = 1_000_000) -> Column:
-    """Murmur3 key reduced to [0, max_value); widened before abs so no value overflows."""
-    return F.pmod(F.hash(text).cast("bigint"), F.lit(max_value)).cast("int")
-
-
 def text_key(text: str) -> int:
     """The key ``md5_key`` gives a text, computed locally for a handful of known values."""
     return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:15], 16)

@@ -148,3 +148,46 @@ def monthly_renewable_ranking(daily: DataFrame) -> DataFrame:
     w = Window.partitionBy("year", "month").orderBy(F.col("rps_day_mean").desc_nulls_last())
     return means.select("year", "month", year_month().alias("year_month"), "city_name", "rps_day_mean", "days",
                         F.rank().over(w).alias("rank"))
+
+
+# ---------------------------------------------------------------- wind and storage planning
+def wind_rose(silver: DataFrame) -> DataFrame:
+    """Per city, how often and how strongly the wind blows from each of 16 directions, by speed class.
+
+    Sector 0 is centred on north and sectors run clockwise. Rows without a
+    direction or speed are left out; the shares of a city add up to 1.
+    """
+    sector = F.pmod(F.floor((F.col("wind_deg") + 11.25) / 22.5), F.lit(16)).cast("int")
+    rows = silver.where("wind_deg is not null and wind_speed is not null")
+    counted = rows.groupBy("city", sector.alias("sector"), "wind_bin").agg(
+        F.count(F.lit(1)).alias("observations"), F.avg("wind_power_wm2").alias("wind_power_wm2_mean"))
+    share = F.col("observations") / F.sum("observations").over(Window.partitionBy("city"))
+    return counted.select("city", "sector", "wind_bin", "observations", share.alias("share"), "wind_power_wm2_mean")
+
+
+def wind_energy_yield(silver: DataFrame) -> DataFrame:
+    """Monthly wind energy per square metre of each city, estimated for the full month from the hours covered.
+
+    An hour counts with the mean of its readings, so extra readings add no energy.
+    """
+    known = silver.where("wind_power_wm2 is not null and not isnan(wind_power_wm2)")
+    hourly = known.groupBy("city", "event_year", "event_month", F.floor(F.unix_seconds("event_ts") / 3600).alias("slot")).agg(
+        F.avg("wind_power_wm2").alias("power"))
+    month = hourly.groupBy("city", "event_year", "event_month").agg(
+        F.count(F.lit(1)).alias("hours"), (F.sum("power") / 1000).alias("measured_kwh_m2"))
+    in_month = F.dayofmonth(F.last_day(F.make_date("event_year", "event_month", F.lit(1)))) * 24
+    return month.withColumn("coverage", F.col("hours") / in_month).withColumn(
+        "month_kwh_m2", F.col("measured_kwh_m2") / F.col("coverage"))
+
+
+def low_output_spells(daily: DataFrame, threshold: float = 0.15) -> DataFrame:
+    """Runs of consecutive days on which a city's renewable score stays below ``threshold``.
+
+    A day without observations ends a run; the end of a month or year does not.
+    """
+    low = daily.where(F.col("rps_day") < threshold).select("city_name", "date", "rps_day")
+    place = F.row_number().over(Window.partitionBy("city_name").orderBy("date"))
+    # Date minus place is the same for all days of a run.
+    return low.withColumn("run", F.date_sub("date", place)).groupBy("city_name", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"), F.avg("rps_day").alias("rps_mean")).drop("run")

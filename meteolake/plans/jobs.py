@@ -222,7 +222,7 @@ def build_marts(spark: SparkSession, gold_root: str, opts: GoldOptions | None =
     for name, df in built.items():
         path = _path(marts_root, name)
         sort_keys = [c for c in marts.PROFILE_KEYS if c in df.columns]
-        write_table(df.sortWithinPartitions(*sort_keys), path, partition_by=MART_PARTITIONS, max_records_per_file=cap)
+        write_table(df, path, partition_by=MART_PARTITIONS, max_records_per_file=cap, sort_by=sort_keys)
         out[name] = path
     if opts.compare_date is not None:
         d = str(opts.compare_date)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from meteolake import schemas
 from meteolake.functions.physics import air_density as density_expr
@@ -169,7 +169,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored observations with newly normalised snapshots merged in, new rows winning per key."""
     new = silver.normalize_observations(stations(spark, data_dir), snapshots=snapshots(spark, data_dir))
-    return silver.merge_incremental(observations(spark, data_dir), new)
+    keys = silver.snapshots_to_silver_rows(snapshots(spark, data_dir), stations(spark, data_dir), F.current_timestamp())
+    return silver.merge_incremental(observations(spark, data_dir), new, keys)
 
 
 # ---------------------------------------------------------------- gold
@@ -431,17 +432,15 @@ def upload_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     observation and upload (min, mean, max), and records already uploaded before.
 
     A record counts as re-uploaded when the same station and instant arrived
-    under an earlier ingest date; the first arrival is found with one partial
-    aggregate per (station, instant) and joined back.
+    under an earlier ingest date.
     """
     h = history(spark, data_dir).where(F.col("dt").isNotNull())
     lookup = silver.provenance(stations(spark, data_dir), "manual_prefix")
     rows = h.join(lookup, "manual_prefix", "left").select(
         "manual_prefix", F.col("_station_city").alias("city"), "ingest_date", "file_name", "dt")
-    first = rows.groupBy("manual_prefix", "dt").agg(F.min("ingest_date").alias("first_ingest"))
+    first = F.min("ingest_date").over(Window.partitionBy("manual_prefix", "dt"))
     late = F.datediff(F.col("ingest_date"), F.date_from_unix_date(F.floor(F.col("dt") / 86400).cast("int")))
-    j = rows.join(first, ["manual_prefix", "dt"], "inner")
-    return j.groupBy("manual_prefix", "city", F.year("ingest_date").alias("upload_year"),
+    return rows.withColumn("first_ingest", first).groupBy("manual_prefix", "city", F.year("ingest_date").alias("upload_year"),
                      F.month("ingest_date").alias("upload_month")).agg(
         F.countDistinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("records"),
@@ -450,3 +449,24 @@ def upload_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(late).alias("max_lateness_days"),
         F.count(F.when(F.col("ingest_date") > F.col("first_ingest"), 1)).alias("reuploaded_records"),
     )
+
+
+def reading_stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and observation day: readings archived, distinct instants, and the share that came over a day late."""
+    return readings.reading_freshness(table(spark, data_dir, "reading_messages"), stations(spark, data_dir))
+
+
+# ---------------------------------------------------------------- wind and storage planning
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and mean power of the wind by direction and speed class at every city."""
+    return reports.wind_rose(observations(spark, data_dir))
+
+
+def wind_energy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated wind energy per square metre of each city and month."""
+    return reports.wind_energy_yield(observations(spark, data_dir))
+
+
+def low_output_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days with a low renewable score, per city."""
+    return reports.low_output_spells(_daily(spark, data_dir))

@@ -323,3 +323,10 @@ def test_peak_hour_earliest_on_ties(spark):
                                  "city_name string, year int, month int, local_hour int, wind_idx_mean double")
     got = {(r.city_name, r.measure): (r.peak_hour, r.peak_value) for r in reports.peak_hour(solar, wind).collect()}
     assert got == {("A", "solar"): (10, 0.5), ("A", "wind"): (3, 0.2), ("B", "wind"): (4, 0.3)}
+
+
+def test_low_output_spells_cross_months_and_end_at_gaps(spark):
+    days = [("A", "2024-01-31", 0.1), ("A", "2024-02-01", 0.0), ("A", "2024-02-03", 0.1), ("A", "2024-02-04", 0.15), ("B", "2024-02-01", None)]
+    daily = spark.createDataFrame(days, "city_name string, date string, rps_day double").withColumn("date", F.to_date("date"))
+    got = sorted((str(r.start_date), str(r.end_date), r.days, r.rps_mean) for r in reports.low_output_spells(daily).collect())
+    assert got == [("2024-01-31", "2024-02-01", 2, 0.05), ("2024-02-03", "2024-02-03", 1, 0.1)]

@@ -32,9 +32,10 @@ def test_scope_filter_reaches_the_scan(spark, small):
     assert "PushedFilters" in plan and "event_year" in plan.split("PushedFilters")[1]
 
 
-def test_dedupe_aggregates_before_the_shuffle(spark, small):
+def test_dedupe_limits_each_key_before_the_shuffle(spark, small):
     plan = _plan(questions.normalize_observations(spark, small))
-    assert "partial_max" in plan
+    shuffle = plan.index("Exchange hashpartitioning(city")
+    assert "WindowGroupLimit" in plan[:shuffle] and "WindowGroupLimit" in plan[shuffle:]
 
 
 def test_rankings_limit_each_group_before_the_window(spark, small):

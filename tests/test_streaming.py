@@ -77,3 +77,17 @@ def test_null_fields_are_written_as_json_null(spark, small):
     row = enc.where(F.col("temp_c").isNull()).select("value").first()
     if row is not None:
         assert '"temp_c":null' in row.value
+
+
+def test_freshness_matches_names_and_counts_every_message(spark):
+    # Made-up messages: one name in capitals with a combining accent, one unknown, one that is no reading.
+    def message(city, seen, arrived):
+        return (f'{{"city": "{city}", "datetime_utc": "{seen}"}}'.encode(), arrived)
+
+    rows = [message(" PEN\u0303A ", "2024-03-05T10:00:00Z", "2024-03-05 10:05:00"), message("Pe\u00f1a", "2024-03-05T10:00:00Z", "2024-03-07 10:00:00"),
+            message("Pena", "2024-03-05T10:00:00Z", "2024-03-06 10:00:00"), (b"no reading", "2024-03-05 10:00:00")]
+    raw = spark.createDataFrame(rows, "value binary, at string").selectExpr(
+        "0 as partition", "monotonically_increasing_id() as offset", "value", "cast(at || 'Z' as timestamp) as timestamp")
+    stations = spark.createDataFrame([(2, "PE\u00d1A"), (1, "Pe\u00f1a")], "station_id long, city string")
+    got = {(r.city, str(r.event_date)): (r.readings, r.instants, r.late_share) for r in readings.reading_freshness(raw, stations).collect()}
+    assert got == {("Pe\u00f1a", "2024-03-05"): (2, 1, 0.5), (None, "2024-03-05"): (1, 1, 0.0), (None, "None"): (1, 0, None)}
