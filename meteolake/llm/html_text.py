@@ -6,6 +6,10 @@ element's points shrink with the share of its text that is link text. The best
 element is the main container; siblings that also score well stay with it.
 Menus, page headers and footers, sidebars, notices, adverts, forms, comments and
 hidden parts are never text, whatever they score.
+
+Class names and ids tell such parts too, but layout wrappers bear the same words.
+A name is therefore not believed where the elements that bear it hold most of
+the text.
 """
 
 from __future__ import annotations
@@ -26,10 +30,18 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _BOILERPLATE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "object", "svg", "canvas", "audio", "video", *_RAW}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "form"}
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|commentlist|disqus|respond|replies|sidebar|side-?bar|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|footer|header|masthead|cookies?|consent|notices?|notification|alert|popup|modal|overlay|newsletter|subscribe|subscription|"
-    r"share|sharing|social|related|recommended|pagination|pager|widget|skip-?link|hidden)(?:$|[\s_-])", re.I)
+#: Names of parts that may be longer than the text itself, or all there is on an empty page.
+_ADDED = re.compile(r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|comments?|commentlist|disqus|respond|replies|cookies?|consent)(?:$|[_-])", re.I)
+#: Names of parts that are shorter than the text.
+_AROUND = re.compile(
+    r"(?:^|[_-])(?:promo\w*|banner|sidebar|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|notices?|notification|alert|popup|modal|overlay|"
+    r"newsletter|subscribe|subscription|share|sharing|social|related|recommended|pagination|pager|skip-?link)(?:$|[_-])|"
+    r"^widget(?:$|[_-])|^(?:is-|visually-)?hidden$", re.I)
+_HEADER = re.compile(r"(?:^|[_-])header(?:$|[_-])", re.I)
+_COMMENT = re.compile(r"^comments?(?:$|[_-](?!open|closed))", re.I)
+#: Names that tell what an element has, its state or its topic, and headers of the text itself.
+_LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without)[_-]|^(?:category|tag)-|[_-](?:open|enabled|disabled|accepted|free)$|"
+                     r"(?:^|[_-])(?:entry|post|article|story|content|page|section)[_-]+header(?:$|[_-])", re.I)
 _MAIN = {"article", "main"}
 #: Start tags that end an open element of the same kind, and the elements beyond which they don't reach.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -40,23 +52,60 @@ _CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl"
 _P_REACH = {"article", "aside", "blockquote", "body", "button", "dd", "div", "footer", "form", "header", "li", "main", "section", "table", "td", "th"}
 
 
-def _is_boilerplate(tag: str, attributes: str, in_main: bool) -> bool:
+def _boilerplate(tag: str, attributes: str, in_main: bool) -> tuple[bool, list[str]]:
+    """Whether an element is never text, and else those of its names that say so."""
     if tag in _BOILERPLATE or tag == "header" and not in_main:
-        return True
+        return True, []
     if not attributes.strip() or tag in ("html", "body"):
-        return False
+        return False, []
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     if "hidden" in found or found.get("aria-hidden", "").lower() == "true" or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", found.get("style", ""), re.I):
-        return True
+        return True, []
     if found.get("role", "").lower() in _ROLES:
-        return True
-    return tag not in _MAIN and bool(_NAMES.search(found.get("class", "")) or _NAMES.search(found.get("id", "")))
+        return True, []
+    names = {*found.get("class", "").split(), *found.get("id", "").split()}
+    if tag in _MAIN:  # a single comment is often marked up as an article
+        return False, [x for x in names if _COMMENT.search(x)]
+    return False, [x for x in names if (_ADDED.search(x) or _AROUND.search(x) or not in_main and _HEADER.search(x)) and not _LAYOUT.search(x)]
+
+
+def _named_parts(names: dict[int, list[str]], tags: list[str], parents: list[int], text: list[int]) -> set[int]:
+    """The elements of ``names`` that are what they are called; ``text`` is the length of each element's own text outside links."""
+    size = len(tags)
+    last, holds_main = list(range(size)), [tag in _MAIN and i not in names for i, tag in enumerate(tags)]
+    for node in range(size - 1, 0, -1):  # children come after their parents
+        last[parents[node]] = max(last[parents[node]], last[node])
+        holds_main[parents[node]] |= holds_main[node]
+    parts = {node for node, own in names.items() if not holds_main[node] and any(map(_ADDED.search, own))}
+    # The text is what articles hold, or else main elements or the page, whichever is the innermost with half of the next one's.
+    level, gone, sums = [0] * size, [False] * size, [0, 0, 0]
+    for node in range(size):
+        up = parents[node]
+        gone[node] = gone[up] or node in parts
+        level[node] = max(level[up], 0 if node in names else 2 * (tags[node] == "article") or int(tags[node] == "main"))
+        for k in range(level[node] + 1):
+            sums[k] += 0 if gone[node] else text[node]
+    inner = 0
+    for k in (1, 2):
+        if sums[k] and 2 * sums[k] >= sums[inner]:
+            inner = k
+    total = [0 if gone[i] or level[i] < inner else text[i] for i in range(size)]
+    for node in range(size - 1, 0, -1):
+        total[parents[node]] += total[node]
+    held: dict[str, int] = {}
+    ends: dict[str, int] = {}
+    for node in sorted(names):
+        for name in names[node]:
+            if node > ends.get(name, 0):  # not inside another one of that name
+                held[name], ends[name] = held.get(name, 0) + total[node], last[node]
+    return parts | {node for node, own in names.items() if any(2 * held[x] <= sums[inner] for x in own)}
 
 
 def main_text(html: str) -> str:
     """The main text of one page: blocks in page order, joined by single spaces; empty if there is none."""
     tags, parents, dropped, blocks = ["#page"], [0], [False], [0]  # for each element; blocks: the nearest block element
     mains, links = [False], [False]  # whether it is inside the main element, or a link
+    names: dict[int, list[str]] = {}  # of elements that are no text if their names are right
     runs: list[tuple[int, str]] = []  # text with its element; block borders are a space
     stack = [0]
 
@@ -106,18 +155,30 @@ def main_text(html: str) -> str:
         tags.append(tag)
         parents.append(up)
         mains.append(mains[up] or tag in _MAIN)
-        dropped.append(dropped[up] or _is_boilerplate(tag, m[3], mains[up]))
+        never, own = (True, []) if dropped[up] else _boilerplate(tag, m[3], mains[up])
+        dropped.append(never)
+        if own:
+            names[node] = own
         links.append(links[up] or tag == "a")
         blocks.append(blocks[up] if tag in _INLINE else node)
         stack.append(node)
         if tag not in _INLINE:
             runs.append((node, " "))
 
-    # Points of each block's own text, then for the elements around it.
     size = len(tags)
+    if names:
+        text_chars = [0] * size
+        for node, text in runs:
+            if not links[node]:
+                text_chars[node] += len(text) - text.count(" ")
+        parts = _named_parts(names, tags, parents, text_chars)
+        for node in range(1, size):
+            dropped[node] = dropped[node] or dropped[parents[node]] or node in parts
+
+    # Points of each block's own text, then for the elements around it.
     chars, link_chars, commas, score = [0] * size, [0] * size, [0] * size, [0.0] * size
     for node, text in runs:
-        if text != " ":
+        if text != " " and not dropped[node]:
             k = len(text) - text.count(" ")
             block = blocks[node]
             chars[block] += k

@@ -85,3 +85,25 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     got = {r.page_id: r for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert [got[i].text for i in (1, 2, 3, 4, 5, 7)] == [want, "", "", "", "plain, < text", "deep"]
     assert got[6].n_chars == len("long, text ") * 20_000 - 1
+
+
+def test_layout_wrappers_named_after_page_parts_keep_their_text():
+    body = "<p>One, two.</p><p>Three, four, five.</p>"
+    want = "One, two. Three, four, five."
+    for name in ("site has-sidebar", "no-sidebar", "sidebar-layout", "ad-free", "widget Blog", "overflow-hidden", "post category-social"):
+        for inner in (body, f"<article>{body}</article>", f"<main><div class='menu-wrap'>{body}</div></main>"):
+            assert main_text(f'<body><nav>Menu</nav><div class="{name}">{inner}<div class="sidebar">Side</div></div></body>') == want, (name, inner)
+    widgets = "".join(f'<div class="elementor-widget elementor-widget-text-editor"><p>Part {i}, text.</p></div>' for i in range(9))
+    assert main_text(f"<body><div class='elementor'>{widgets}</div></body>") == " ".join(f"Part {i}, text." for i in range(9))
+    page = f'<article><div class="entry-header"><h1>Title</h1></div><div class="entry-content">{body}</div><div class="share-bar">Share</div></article>'
+    assert main_text(page) == f"Title {want}"
+
+
+def test_named_parts_with_articles_of_their_own_are_left_out():
+    comments = '<div id="comments">' + '<article class="comment-body"><p>Nice, very, very nice comment.</p></article>' * 9 + "</div>"
+    related = '<div class="related-posts"><article><p>Other, story.</p></article></div>'
+    story = "<p>One, two, three.</p><p>Four, five, six, seven.</p>"
+    for page in (f"<main><article>{story}</article>{related}{comments}</main>", f"<main>{story}{related}{comments}</main>", f"<div>{story}{related}{comments}</div>",
+                 f'<div class="ad-supported"><article>{story}</article></div>{comments}'):
+        assert main_text(page) == "One, two, three. Four, five, six, seven.", page
+    assert main_text('<div class="ad">Buy, buy, buy</div><div class="cookie-notice">We use cookies.</div>') == ""
