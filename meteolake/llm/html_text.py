@@ -3,7 +3,9 @@
 Every block of text earns points for its length and commas and passes them to
 the elements around it, in full to the nearest and less to each further one. An
 element's points shrink with the share of its text that is link text. The best
-element is the main container; siblings that also score well stay with it.
+element is the main container. What also scores well beside an article stays with
+it. Where no article marks the text's borders, so do headings, paragraphs and
+sections beside the container that are not mostly links.
 Menus, page headers and footers, sidebars, notices, adverts, forms, comments and
 hidden parts are never text, whatever they score.
 
@@ -43,6 +45,9 @@ _COMMENT = re.compile(r"^comments?(?:$|[_-](?!open|closed))", re.I)
 _LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|with|without)[_-]|^(?:category|tag)-|[_-](?:open|enabled|disabled|accepted|free)$|"
                      r"(?:^|[_-])(?:entry|post|article|story|content|page|section)[_-]+header(?:$|[_-])", re.I)
 _MAIN = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
+_PROSE = {"p", "pre", "blockquote", "ul", "ol", "dl", "table", "figure", "details", "address"}
+_SENTENCE = re.compile(r"[.!?…。！？؟।]")
 #: Start tags that end an open element of the same kind, and the elements beyond which they don't reach.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
@@ -101,6 +106,39 @@ def _named_parts(names: dict[int, list[str]], tags: list[str], parents: list[int
     return parts | {node for node, own in names.items() if any(2 * held[x] <= sums[inner] for x in own)}
 
 
+def _with_neighbours(top: int, tags: list[str], parents: list[int], dropped: list[bool], blocks: list[int], chars: list[int], link_chars: list[int],
+                     links: list[bool], runs: list[tuple[int, str]]) -> tuple[set[int], set[int]]:
+    """The container ``top`` with the blocks of text beside it and beside the elements around it, and the elements around it whose own text stays."""
+    size = len(tags)
+    around, up = {top}, top
+    while up:
+        up = parents[up]
+        around.add(up)
+    beside = [0] * size  # the neighbour that an element belongs to
+    for i in range(1, size):
+        if i not in around:
+            beside[i] = beside[parents[i]] or (i if parents[i] in around and parents[i] != top else 0)
+    told: set[int] = set()  # blocks with a heading, a paragraph or the end of a sentence
+    own = dict.fromkeys(around - {top}, 0)
+    own_links = dict(own)
+    for i, text in runs:
+        if text == " " or dropped[i]:
+            continue
+        if blocks[i] in own:
+            own[blocks[i]] += len(text.strip())
+            own_links[blocks[i]] += len(text.strip()) * links[i]
+        part = blocks[i] if blocks[i] in own else beside[i]
+        if tags[blocks[i]] in _PROSE or tags[blocks[i]] in _HEADINGS or _SENTENCE.search(text):
+            told.add(part)
+    keep = {top}
+    for i in range(1, size):
+        if beside[i] == i and chars[i] and not dropped[i]:
+            linked = link_chars[i] / chars[i]
+            if tags[i] in _HEADINGS or linked < (1 / 2 if tags[i] in _PROSE else 1 / 4) and (chars[i] >= 80 or i in told):
+                keep.add(i)
+    return keep, {i for i, k in own.items() if own_links[i] < k / 4 and (k >= 80 or i in told)}
+
+
 def main_text(html: str) -> str:
     """The main text of one page: blocks in page order, joined by single spaces; empty if there is none."""
     tags, parents, dropped, blocks = ["#page"], [0], [False], [0]  # for each element; blocks: the nearest block element
@@ -205,11 +243,15 @@ def main_text(html: str) -> str:
         up = parents[up]
         if tags[up] in _MAIN:
             top = up
-    keep = {top} | {i for i in range(1, size) if top and i != top and parents[i] == parents[top] and not dropped[i] and ranked[i] >= max(10, ranked[best] / 5)}
+    loose: set[int] = set()
+    if tags[top] in _MAIN:
+        keep = {top} | {i for i in range(1, size) if parents[i] == parents[top] and not dropped[i] and ranked[i] >= ranked[best] / 5}
+    else:
+        keep, loose = _with_neighbours(top, tags, parents, dropped, blocks, chars, link_chars, links, runs)
     inside = [False] * size
     for i in range(size):
         inside[i] = i in keep or i > 0 and inside[parents[i]]
-    return " ".join("".join(text if text == " " or inside[node] else "" for node, text in runs if not dropped[node] or text == " ").split())
+    return " ".join("".join(text if text == " " or inside[node] or blocks[node] in loose else "" for node, text in runs if not dropped[node] or text == " ").split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

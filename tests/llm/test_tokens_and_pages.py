@@ -107,3 +107,18 @@ def test_named_parts_with_articles_of_their_own_are_left_out():
                  f'<div class="ad-supported"><article>{story}</article></div>{comments}'):
         assert main_text(page) == "One, two, three. Four, five, six, seven.", page
     assert main_text('<div class="ad">Buy, buy, buy</div><div class="cookie-notice">We use cookies.</div>') == ""
+
+
+def test_text_beside_the_container_stays():
+    body = "".join(f"<p>Part {i}, with text, and more.</p>" for i in range(6))
+    want = " ".join(f"Part {i}, with text, and more." for i in range(6))
+    links = "<ul><li><a href=a>Other page</a><li><a href=b>One more</a></ul>"
+    for page, text in {
+        f"<body><h1>Title</h1><div>{body}</div>{links}</body>": f"Title {want}",
+        f"<body><p>Intro</p><div>{body}</div><pre>x = 1</pre>{links}<p>End, see <a href=a>it</a></p></body>": f"Intro {want} x = 1 End, see it",
+        f"<body><div><h2>Short</h2><p>Section</p></div><div>{body}</div><div>{links}</div></body>": f"Short Section {want}",
+        f"<body>Some <b>plain</b> words.<div>{body}</div></body>": f"Some plain words. {want}",
+        f"<body><div><h1>Title</h1><div><div>{body}</div><div>{links}</div></div></div></body>": f"Title {want}",
+        f'<div class="post"><div class="entry-header"><h1>Title</h1></div><div>{body}</div></div>': f"Title {want}",
+    }.items():
+        assert main_text(page) == text, page
