@@ -39,9 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = find_contamination(docs, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_id")).distinct()
-    found = broadcast_if_small(stored(found, "contaminated"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    text_key = F.xxhash64("text")  # ids may be missing or repeated
+    found = find_contamination(docs.select("doc_id", text_key.alias("text_key"), "text"), table(spark, sf_dir, "benchmark"), keys=("doc_id", "text_key"))
+    found = broadcast_if_small(stored(found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "contaminated"))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key == F.col("_key")), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ and their shingles are then compared word by word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from meteolake.llm.tables import broadcast_if_small, stored
@@ -30,12 +32,13 @@ def _text(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, n: int = 5, percent: int = 75, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """(doc_id, item_id, n_shared, n_shingles) where a document contains ``percent`` of an item's distinct shingles.
 
-    ``docs`` needs doc_id and text, ``items`` item_id and text. Null and empty
+    ``docs`` needs doc_id and text, ``items`` item_id and text. ``keys`` are the
+    columns of ``docs`` that name a document in the result, in place of doc_id. Null and empty
     texts match nothing. An item of fewer than n words is one shingle of all its
-    words and is found in a document of just those words. Rows with equal ids
+    words and is found in a document of just those words. Rows with equal keys
     count as one if their texts do.
     """
     signed = items.select("item_id", _words("text").alias("words")).where("size(words) > 0").select(
@@ -48,16 +51,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 5, percent: i
     signatures = broadcast_if_small(stored(signed.select(F.explode(minima).alias("hash")).distinct(), "benchmark-signatures"))
     owners = stored(signed.select("item_id", F.explode(minima).alias("hash")), "benchmark-owners")
 
-    hashes = (docs.select("doc_id", _words("text").alias("words"))
-              .select("doc_id", F.explode(_shingles(F.col("words"), n, lambda *w: F.xxhash64(_text(*w)))).alias("hash")))
+    hashes = (docs.select(*keys, _words("text").alias("words"))
+              .select(*keys, F.explode(_shingles(F.col("words"), n, lambda *w: F.xxhash64(_text(*w)))).alias("hash")))
     found = hashes.join(signatures, "hash").distinct()
-    pairs = stored(found.join(broadcast_if_small(owners), "hash").select(F.col("doc_id").alias("_id"), "item_id").distinct(), "benchmark-candidates")
+    pairs = stored(found.join(broadcast_if_small(owners), "hash").select(*[F.col(k).alias(f"_{k}") for k in keys], "item_id").distinct(), "benchmark-candidates")
 
-    candidates = broadcast_if_small(stored(pairs.groupBy("_id").agg(F.collect_set("item_id").alias("items")), "benchmark-documents"))
-    texts = (docs.select("doc_id", "text").join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")))
-             .select("doc_id", "items", _words("text").alias("words"))
-             .select("doc_id", "items", F.array_distinct(_shingles(F.col("words"), n, _text)).alias("shingles")))
+    candidates = broadcast_if_small(stored(pairs.groupBy(*[f"_{k}" for k in keys]).agg(F.collect_set("item_id").alias("items")), "benchmark-documents"))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    texts = (docs.select(*keys, "text").join(candidates, same)
+             .select(*keys, "items", _words("text").alias("words"))
+             .select(*keys, "items", F.array_distinct(_shingles(F.col("words"), n, _text)).alias("shingles")))
     shared = F.size(F.array_intersect("item", "shingles"))
-    return (texts.select("doc_id", "shingles", F.explode("items").alias("item_id")).join(signed, "item_id")
-            .select("doc_id", "item_id", shared.alias("n_shared"), F.size("item").alias("n_shingles"))
+    return (texts.select(*keys, "shingles", F.explode("items").alias("item_id")).join(signed, "item_id")
+            .select(*keys, "item_id", shared.alias("n_shared"), F.size("item").alias("n_shingles"))
             .where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).distinct())

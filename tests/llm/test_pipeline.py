@@ -16,3 +16,10 @@ def test_stages_keep_columns_and_clean_documents(spark, small):
     found = corpus_pipeline.near_duplicates(kept.select("doc_id", "text"))
     assert found.where("n_shingles > 0").groupBy("component_id").count().where(F.col("count") > 1).isEmpty()
     assert corpus_pipeline.drop_near_duplicates(spark, docs.union(docs.limit(20)), small).count() == corpus_pipeline.drop_near_duplicates(spark, docs, small).count()
+
+
+def test_contaminated_rows_leave_others_with_their_id(spark, small):
+    item = spark.read.parquet(f"{small}/benchmark.parquet").where("text is not null").first().text
+    rows = [(None, f"before {item} after"), (None, "a clean text without an id"), (7, item), (7, "a clean text with a repeated id"), (8, None)]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), small)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[1], rows[3], rows[4]}
