@@ -38,12 +38,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 5, percent: i
     ``docs`` needs doc_id and text, ``items`` item_id and text. ``keys`` are the
     columns of ``docs`` that name a document in the result, in place of doc_id. Null and empty
     texts match nothing. An item of fewer than n words is one shingle of all its
-    words and is found in a document of just those words. Rows with equal keys
+    words and is found wherever a document has them in a row. Rows with equal keys
     count as one if their texts do.
     """
     signed = items.select("item_id", _words("text").alias("words")).where("size(words) > 0").select(
-        "item_id", F.array_distinct(_shingles(F.col("words"), n, _text)).alias("item"))
+        "item_id", F.array_distinct(_shingles(F.col("words"), n, _text)).alias("item"), F.least(F.size("words"), F.lit(n)).alias("n_words"))
     signed = stored(signed.withColumn("size_class", F.floor(F.log2(F.size("item").cast("double"))).cast("int")), "benchmark-items")
+    lengths = {n, *(r.n_words for r in signed.select("n_words").distinct().collect())}  # n, and what shorter items have
+
+    def runs_of_words(join) -> Column:
+        return F.concat(*[_shingles(F.col("words"), k, join) for k in sorted(lengths)])
+
     # Of a class's items, the largest may miss (100 - percent) % of its shingles; one more hash cannot be missed.
     largest = F.expr("shiftleft(2, size_class) - 1")
     n_minima = F.floor(largest * (100 - percent) / 100).cast("int") + 1
@@ -52,7 +57,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 5, percent: i
     owners = stored(signed.select("item_id", F.explode(minima).alias("hash")), "benchmark-owners")
 
     hashes = (docs.select(*keys, _words("text").alias("words"))
-              .select(*keys, F.explode(_shingles(F.col("words"), n, lambda *w: F.xxhash64(_text(*w)))).alias("hash")))
+              .select(*keys, F.explode(runs_of_words(lambda *w: F.xxhash64(_text(*w)))).alias("hash")))
     found = hashes.join(signatures, "hash").distinct()
     pairs = stored(found.join(broadcast_if_small(owners), "hash").select(*[F.col(k).alias(f"_{k}") for k in keys], "item_id").distinct(), "benchmark-candidates")
 
@@ -60,7 +65,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 5, percent: i
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     texts = (docs.select(*keys, "text").join(candidates, same)
              .select(*keys, "items", _words("text").alias("words"))
-             .select(*keys, "items", F.array_distinct(_shingles(F.col("words"), n, _text)).alias("shingles")))
+             .select(*keys, "items", F.array_distinct(runs_of_words(_text)).alias("shingles")))
     shared = F.size(F.array_intersect("item", "shingles"))
     return (texts.select(*keys, "shingles", F.explode("items").alias("item_id")).join(signed, "item_id")
             .select(*keys, "item_id", shared.alias("n_shared"), F.size("item").alias("n_shingles"))
