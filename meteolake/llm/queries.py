@@ -17,6 +17,17 @@ from meteolake.llm.shards import shard_by_bytes
 from meteolake.llm.tables import table
 from meteolake.llm.token_store import read_tokens, write_tokens
 from meteolake.llm.toxicity import fit_severity, score_severity
+from meteolake.llm.url_rules import judge_urls
+
+
+#: Host, start of the path and verdict of the rules that web pages are judged by.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _tokenizer(name: str) -> str:
@@ -78,3 +89,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected severity, grade and verdict for every document, from a model fitted on the labelled ones."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     return score_severity(docs, fit_severity(docs, table(spark, sf_dir, "labels"))).drop("text")
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each web page may be used, by the rules for its address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
