@@ -15,6 +15,7 @@ from meteolake.llm.repeated_text import remove_repeats
 from meteolake.llm.secrets import BASE_KINDS, RULES, find_secrets, span_text
 from meteolake.llm.shards import shard_by_bytes
 from meteolake.llm.tables import table
+from meteolake.llm.token_alignment import align_tokens
 from meteolake.llm.token_store import read_tokens, write_tokens
 from meteolake.llm.toxicity import fit_severity, score_severity
 from meteolake.llm.url_rules import judge_urls
@@ -95,3 +96,9 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each web page may be used, by the rules for its address."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how common the linked pairs are."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
