@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meteolake.llm.byte_bpe import encode_documents
+from meteolake.llm.collocations import collocations
 from meteolake.llm.decontaminate import find_contamination
 from meteolake.llm.html_text import extract_text
 from meteolake.llm.ngram_join import near_duplicates
@@ -102,3 +103,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in every document, and how common the linked pairs are."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     return align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations(table(spark, sf_dir, "documents").select("lang", "text"))
