@@ -165,14 +165,19 @@ def wind_rose(silver: DataFrame) -> DataFrame:
     return counted.select("city", "sector", "wind_bin", "observations", share.alias("share"), "wind_power_wm2_mean")
 
 
+def hourly_wind_power(silver: DataFrame) -> DataFrame:
+    """(city, event_year, event_month, slot, power): mean wind power of each hour with a reading of it; slot counts hours since 1970."""
+    known = silver.where("wind_power_wm2 is not null and not isnan(wind_power_wm2)")
+    return known.groupBy("city", "event_year", "event_month", F.floor(F.unix_seconds("event_ts") / 3600).alias("slot")).agg(
+        F.avg("wind_power_wm2").alias("power"))
+
+
 def wind_energy_yield(silver: DataFrame) -> DataFrame:
     """Monthly wind energy per square metre of each city, estimated for the full month from the hours covered.
 
     An hour counts with the mean of its readings, so extra readings add no energy.
     """
-    known = silver.where("wind_power_wm2 is not null and not isnan(wind_power_wm2)")
-    hourly = known.groupBy("city", "event_year", "event_month", F.floor(F.unix_seconds("event_ts") / 3600).alias("slot")).agg(
-        F.avg("wind_power_wm2").alias("power"))
+    hourly = hourly_wind_power(silver)
     month = hourly.groupBy("city", "event_year", "event_month").agg(
         F.count(F.lit(1)).alias("hours"), (F.sum("power") / 1000).alias("measured_kwh_m2"))
     in_month = F.dayofmonth(F.last_day(F.make_date("event_year", "event_month", F.lit(1)))) * 24

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meteolake import schemas, settings as S
-from meteolake.functions.keys import text_key
+from meteolake.functions.keys import md5_key, text_key
 from meteolake.operators import gold, marts
 from meteolake.operators.silver import merge_incremental, normalize_observations, quality_gate, quality_gate_counts
 from meteolake.sources.bronze import read_api_snapshots, read_history_json
-from meteolake.sources.scratch import ensure_checkpoint_dir
+from meteolake.sources.scratch import ensure_checkpoint_dir, written
 from meteolake.sources.tables import read_silver, read_table, write_silver, write_table
+from meteolake.streaming.readings import readings_to_silver
 
 GOLD_TABLES = ("dim_date", "dim_city", "dim_weather_condition", "fact_weather_hourly", "fact_weather_daily")
 MART_TABLES = ("solar_hr_by_month", "wind_hr_by_month", "rps_var", "best_days_top", "worst_days_top",
@@ -53,14 +54,34 @@ def increment_silver(spark: SparkSession, snapshot_root: str, stations: DataFram
     """
     ensure_checkpoint_dir(spark)
     snaps = read_api_snapshots(spark, snapshot_root, api_prefix, year, month, day)
-    new_rows = normalize_observations(stations, snapshots=snaps)
-    gated = gate_and_count(new_rows)
-    new = gated["rows"]
+    gated = gate_and_count(normalize_observations(stations, snapshots=snaps))
+    merge_into_silver(spark, gated["rows"], silver_root)
+    return gated["counts"]
+
+
+def merge_into_silver(spark: SparkSession, new: DataFrame, silver_root: str) -> None:
+    """Merge gated, materialised rows into the station-days they fall on; other days are neither read nor written."""
     stored = read_silver(spark, silver_root)
     if stored is not None:
         stored = touched_partitions(stored, new)
-    merged = merge_incremental(stored, new).checkpoint(eager=True)
-    write_silver(merged, silver_root)
+    write_silver(merge_incremental(stored, new).checkpoint(eager=True), silver_root)
+
+
+def fill_silver_from_readings(spark: SparkSession, decoded: DataFrame, stations: DataFrame, silver_root: str) -> dict[str, int]:
+    """Add archived readings to silver for the instants that it lacks; stored rows stay as they are.
+
+    ``decoded`` holds decoded readings. Only station-days that gain a row are
+    rewritten, so a second run changes nothing. Returns the quality gate's counts
+    over the added rows.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = readings_to_silver(decoded, stations)
+    stored = read_silver(spark, silver_root)
+    if stored is not None:
+        rows = rows.join(stored.select(*schemas.SILVER_KEY), schemas.SILVER_KEY, "left_anti")
+    gated = gate_and_count(rows)
+    if gated["counts"]["rows_after"]:
+        merge_into_silver(spark, gated["rows"], silver_root)
     return gated["counts"]
 
 
@@ -201,10 +222,17 @@ def named_hourly_fact(tables: dict[str, DataFrame]) -> DataFrame:
     return gold.hourly_named(h)
 
 
-def build_marts(spark: SparkSession, gold_root: str, opts: GoldOptions | None = None) -> dict[str, str]:
-    """Rebuild the eight marts from the whole stored gold tables."""
+def build_marts(spark: SparkSession, gold_root: str, opts: GoldOptions | None = None, touched: DataFrame | None = None) -> dict[str, str]:
+    """Rebuild the eight marts from the whole stored gold tables.
+
+    With ``touched`` (city_key, event_month), only the partitions of those pairs are
+    built and replaced; the comparison with last year is always built whole.
+    """
     opts = opts or GoldOptions()
     t = read_gold(spark, gold_root)
+    whole_daily = gold.enrich_facts(t["fact_weather_daily"], t["dim_city"], t["dim_date"])
+    if touched is not None:
+        t |= {n: t[n].join(touched, ["city_key", "event_month"], "left_semi") for n in ("fact_weather_hourly", "fact_weather_daily")}
     hourly = named_hourly_fact(t)
     daily = gold.enrich_facts(t["fact_weather_daily"], t["dim_city"], t["dim_date"])
     cap = opts.max_records_per_file
@@ -222,12 +250,12 @@ def build_marts(spark: SparkSession, gold_root: str, opts: GoldOptions | None =
     for name, df in built.items():
         path = _path(marts_root, name)
         sort_keys = [c for c in marts.PROFILE_KEYS if c in df.columns]
-        write_table(df, path, partition_by=MART_PARTITIONS, max_records_per_file=cap, sort_by=sort_keys)
+        write_table(df, path, partition_by=MART_PARTITIONS, max_records_per_file=cap, sort_by=sort_keys, replace_all=touched is None)
         out[name] = path
     if opts.compare_date is not None:
         d = str(opts.compare_date)
         path = _path(marts_root, f"day_vs_last_year_day/date={d}")
-        write_table(marts.day_vs_last_year(daily, d).drop("date"), path, partition_by=["city_name"],
+        write_table(marts.day_vs_last_year(whole_daily, d).drop("date"), path, partition_by=["city_name"],
                     max_records_per_file=cap)
         out["day_vs_last_year_day"] = path
     return out
@@ -238,6 +266,46 @@ def read_mart(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(_path(gold_root, "bqs"), name))
 
 
+def refresh_changed_months(spark: SparkSession, snapshot_root: str, stations: DataFrame, silver_root: str, gold_root: str,
+                           since: _dt.date | str, options: GoldOptions | None = None) -> dict:
+    """Merge the snapshots landed from ``since`` on into silver and rebuild gold only where they fall.
+
+    Scores are calibrated per city and calendar month over all years, so the pairs
+    (city, month) with a new snapshot are rebuilt in every year and all others are
+    left alone; the result equals a full build. Returns the quality gate's counts,
+    the touched pairs (city_key, event_month) and the paths written, none without
+    new snapshots.
+    """
+    opts = options or GoldOptions()
+    ensure_checkpoint_dir(spark)
+    snaps = read_api_snapshots(spark, snapshot_root).where(F.make_date("year", "month", "day") >= F.to_date(F.lit(str(since))))
+    gated = gate_and_count(normalize_observations(stations, snapshots=snaps))
+    pairs = written(gated["rows"].select("city", "event_month").distinct(), "touched-months")
+    touched = pairs.select(md5_key(F.col("city")).alias("city_key"), "event_month")
+    out = {"quality_gate": gated["counts"], "touched": touched, "tables": {}}
+    if not gated["counts"]["rows_after"]:
+        return out
+    merge_into_silver(spark, gated["rows"], silver_root)
+
+    stored = read_table(spark, silver_root)
+    months = [r[0] for r in pairs.select("event_month").distinct().collect()]  # at most twelve: a filter on folders
+    silver = stored.where(F.col("event_month").isin(months)).join(pairs, ["city", "event_month"], "left_semi")
+    cities = gold.dim_city(stored.join(pairs.select("city").distinct(), "city", "left_semi"))
+    for name, df, schema, key in (("dim_date", gold.dim_date(silver), schemas.DIM_DATE, "date_key"), ("dim_city", cities, schemas.DIM_CITY, "city_key"),
+                                  ("dim_weather_condition", gold.dim_weather_condition(silver), schemas.DIM_WEATHER, "weather_key")):
+        path = _path(gold_root, name)
+        write_table(_merge_dimension(spark, df, path, schema, [key]).select(*schema.fieldNames()), path, max_records_per_file=opts.max_records_per_file)
+        out["tables"][name] = path
+
+    hourly_path, daily_path = _path(gold_root, "fact_weather_hourly"), _path(gold_root, "fact_weather_daily")
+    hourly = gold.fact_hourly(gold.score_observations(silver, exact=opts.exact_percentiles))
+    _write_fact(hourly, hourly_path, schemas.FACT_HOURLY_PARTITIONS, True, opts.max_records_per_file)
+    rebuilt = spark.read.schema(schemas.FACT_HOURLY).parquet(hourly_path).join(touched, ["city_key", "event_month"], "left_semi")
+    _write_fact(gold.fact_daily(rebuilt), daily_path, schemas.FACT_DAILY_PARTITIONS, True, opts.max_records_per_file)
+    out["tables"] |= {"fact_weather_hourly": hourly_path, "fact_weather_daily": daily_path} | build_marts(spark, gold_root, opts, touched)
+    return out
+
+
 # ---------------------------------------------------------------- the daily refresh
 def refresh_lake(spark: SparkSession, snapshot_root: str, stations: DataFrame, silver_root: str, gold_root: str,
                  options: GoldOptions | None = None, **snapshot_scope) -> dict:

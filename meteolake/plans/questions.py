@@ -18,7 +18,7 @@ from meteolake import schemas
 from meteolake.functions.physics import air_density as density_expr
 from meteolake.functions.physics import wind_power_density as power_expr
 from meteolake.functions.timecols import local_parts, utc_parts
-from meteolake.operators import gold, marts, reports, silver
+from meteolake.operators import energy, estimates, gold, marts, reconcile, reports, silver
 from meteolake.sources.scratch import ensure_checkpoint_dir
 from meteolake.streaming import readings
 
@@ -470,3 +470,34 @@ def wind_energy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_output_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days with a low renewable score, per city."""
     return reports.low_output_spells(_daily(spark, data_dir))
+
+
+def solar_energy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated solar energy per square metre of each city and month."""
+    return energy.solar_energy_yield(observations(spark, data_dir), stations(spark, data_dir))
+
+
+def size_wind_storage(spark: SparkSession, data_dir: str, demand_share: float = 0.8) -> DataFrame:
+    """The energy store that lets each city's wind power meet a constant demand."""
+    return energy.size_wind_storage(observations(spark, data_dir), demand_share)
+
+
+# ---------------------------------------------------------------- estimates and comparisons
+def estimate_uv_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known and estimated UV index of every observation."""
+    return estimates.estimate_uv_index(observations(spark, data_dir))
+
+
+def forecast_daily_score(spark: SparkSession, data_dir: str, start: _dt.date | str = "2025-01-01") -> DataFrame:
+    """Each city's renewable score as forecast from earlier days, up to the day after its last one."""
+    return estimates.forecast_daily_score(_daily(spark, data_dir), start)
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far snapshots and uploaded history differ at nearly the same instant, per city."""
+    return reconcile.source_agreement(snapshots(spark, data_dir), history(spark, data_dir), stations(spark, data_dir))
+
+
+def reconcile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days on which stored silver and all of bronze differ, and those on which they agree."""
+    return reconcile.reconcile_silver(observations(spark, data_dir), history(spark, data_dir), snapshots(spark, data_dir), stations(spark, data_dir))

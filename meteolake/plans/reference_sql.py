@@ -58,6 +58,11 @@ DEPENDS_ON: dict[str, list[str]] = {
     "upload_lateness": ["station_lookup"],
     "tag_provenance": ["station_lookup"],
     "monthly_renewable_ranking": ["enrich_facts"],
+    "solar_energy_yield": ["clear_sky"],
+    "bronze_measures": ["bronze_rows", "station_lookup"],
+    "reconcile_silver": ["bronze_measures"],
+    "latest_measures": ["bronze_measures"],
+    "source_agreement": ["latest_measures"],
 }
 
 # Questions whose statement is another relation evaluated over a different silver input.
