@@ -24,7 +24,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    # Snappy would hold buffers as large as a block of documents outside the heap.
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
