@@ -31,7 +31,10 @@ _UNKNOWN = "und"
 
 
 def _read(batches):
-    """A row for each block: its distinct words by language, how often each occurs, and the text as places in that list."""
+    """A row for each distinct word of a block and language, and one with the block's text as places of these words.
+
+    Flat rows keep memory small: Spark reads some thousand rows at once, whatever lists they hold.
+    """
     block = TaskContext.get().partitionId() << 32
     for batch in text_blocks(batches):
         texts: dict[str, list[bytes]] = {}
@@ -48,22 +51,29 @@ def _read(batches):
             counts.append(np.bincount(at, minlength=len(known))[is_word])
             langs += [lang] * len(words[-1])
             seen += len(words[-1])
-        lists = [pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(np.concatenate(counts), pa.int64())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block]), *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists], pa.array([np.concatenate(places).tobytes()], pa.binary())],
-            names=["block", "langs", "words", "counts", "places"])
+        columns = [pa.array(np.full(seen, block)), pa.array(np.arange(seen, dtype=np.int32)), pa.array(langs, pa.string()), pa.concat_arrays(words),
+                   pa.array(np.concatenate(counts), pa.int64()), pa.nulls(seen, pa.binary())]
+        text = [[block], None, None, None, None, [np.concatenate(places).tobytes()]]
+        names = ["block", "place", "lang", "phrase", "f", "places"]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(x or [None], c.type) for x, c in zip(text, columns)], names=names)
         block += 1
 
 
+def _close_gaps(ids: np.ndarray) -> bytes:
+    """Numbers in their order with one -1 for each gap: only neighbours matter, and rows stay as small as what they hold."""
+    return ids[(ids >= 0) | np.append(True, ids[:-1] >= 0)[:len(ids)]].tobytes()
+
+
 def _name_words(batches):
-    """The number of the frequent word at each place of a block; -1 for others and between pieces of text."""
+    """The numbers of a block's frequent words in their order, with -1 for others and between pieces of text."""
     for batch in batches:
         for block, places, found in zip(batch["block"].to_pylist(), batch["places"], batch["found"]):
             at = np.frombuffer(places.as_buffer(), np.int32)
             numbers = np.full(max(at.max(initial=0) + 2, 1), -1, np.int32)  # the last entry serves place -1
             if found.is_valid:
                 numbers[found.values.field("place").to_numpy()] = found.values.field("id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([numbers[at].tobytes()], pa.binary())], names=["block", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_close_gaps(numbers[at])], pa.binary())], names=["block", "ids"])
 
 
 def _longer(ids: bytes, bits: int) -> tuple[np.ndarray, ...]:
@@ -111,7 +121,7 @@ def _merge(bits: int, shard_bits: int, least: int):
 
 
 def _name_phrases(bits: int):
-    """The number of the frequent phrase, one word longer than before, at each place of a block."""
+    """The numbers of a block's frequent phrases, one word longer than before, in their order."""
     def run(batches):
         for batch in batches:
             for block, ids, found in zip(batch["block"].to_pylist(), batch["ids"].to_pylist(), batch["found"].to_pylist()):
@@ -121,7 +131,7 @@ def _name_phrases(bits: int):
                     numbers[np.frombuffer(x["at"], np.int32)] = np.frombuffer(x["ids"], np.int32)
                 out = np.full(len(ids) // 4, -1, np.int32)
                 out[at] = numbers[entry]
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([out.tobytes()], pa.binary())], names=["block", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_close_gaps(out)], pa.binary())], names=["block", "ids"])
     return run
 
 
@@ -145,9 +155,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = stored(docs.select("lang", "text").mapInArrow(
-        _read, "block long, langs array<string>, words array<string>, counts array<long>, places binary"), "word-blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "x")).select(
-        "block", "place", F.col("x.langs").alias("lang"), F.col("x.words").alias("phrase"), F.col("x.counts").alias("f"))
+        _read, "block long, place int, lang string, phrase string, f long, places binary"), "word-blocks")
+    words = blocks.where("places is null").drop("places")
     totals = stored(words.groupBy("lang").agg(F.sum("f").alias("n")), "language-words")
     often = words.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
     # Numbers without gaps in any partition: the row's place in it times the partitions, plus the partition.
@@ -155,7 +164,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
     level = stored(often.repartition(parts, "lang", "phrase").select("lang", "phrase", "f", (place * parts + F.spark_partition_id()).alias("id")), "frequent-phrases")
     found = (words.drop("f").join(level.select("lang", "phrase", "id"), ["lang", "phrase"])
              .groupBy("block").agg(F.collect_list(F.struct("place", F.col("id").cast("int").alias("id"))).alias("found")))
-    state = stored(blocks.select("block", "places").join(found, "block", "left").mapInArrow(_name_words, "block long, ids binary"), "phrase-places")
+    state = stored(blocks.where("places is not null").select("block", "places").join(found, "block", "left").mapInArrow(_name_words, "block long, ids binary"), "phrase-places")
 
     size = totals.agg(F.sum("n")).first()[0] or 0
     shards = max(parts, -(-size // _SHARD_WORDS))
