@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from meteolake.llm import quotient_filter as qf
-from meteolake.llm.tables import stored
+from meteolake.llm.tables import broadcast_if_small, stored
 from meteolake.llm.wordhash import text_blocks
 
 _TOKENS = re.compile(rb"[.,;:!?\n\v\f\r]|[^ \t.,;:!?\n\v\f\r]+").findall
@@ -162,7 +162,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
     # Numbers without gaps in any partition: the row's place in it times the partitions, plus the partition.
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     level = stored(often.repartition(parts, "lang", "phrase").select("lang", "phrase", "f", (place * parts + F.spark_partition_id()).alias("id")), "frequent-phrases")
-    found = (words.drop("f").join(level.select("lang", "phrase", "id"), ["lang", "phrase"])
+    found = (words.drop("f").join(broadcast_if_small(level.select("lang", "phrase", "id")), ["lang", "phrase"])
              .groupBy("block").agg(F.collect_list(F.struct("place", F.col("id").cast("int").alias("id"))).alias("found")))
     state = stored(blocks.where("places is not null").select("block", "places").join(found, "block", "left").mapInArrow(_name_words, "block long, ids binary"), "phrase-places")
 
