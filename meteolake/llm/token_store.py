@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
-from meteolake.llm.tables import stored
+from meteolake.llm.tables import BROADCAST_ROWS, stored
 from meteolake.llm.wordhash import text_blocks
 
 _BLOCK_IDS = 1 << 20  # ids after which a block is closed
@@ -167,5 +167,7 @@ def read_tokens(store: DataFrame, with_ids: bool = True) -> DataFrame:
                     names.append("token_ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    # One row for about a million ids; broadcast while they are few, so that the ids themselves are not shuffled.
+    starts = F.broadcast(starts) if store.count() <= BROADCAST_ROWS else starts
     return store.join(starts, ["part", "block"]).select("first", "doc_ids", "ids", "ends").mapInArrow(
         unpack, f"doc_id {key}, start long, n_tokens long, ids_crc32 long" + ", token_ids array<long>" * with_ids)
