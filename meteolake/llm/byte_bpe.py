@@ -25,7 +25,7 @@ from meteolake.llm.wordhash import text_blocks
 
 #: The split pattern of the rank files: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MEMO = 600_000  # entries that a worker remembers of pieces, and of pairs
+_MEMO = 250_000  # entries that a worker remembers of pieces, and of pairs
 _KEY = 24  # bits of a token in the key of a pair
 _NONE = 1 << 60
 
