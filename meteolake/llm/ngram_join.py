@@ -9,6 +9,10 @@ n-grams is cut into fragments, and each fragment is handled on its own.
 2. Counts give the global order (rare first). A linked pair must share an
    n-gram among the first |A| - ceil(percent * |A| / 100) + 1 of each set, so
    only those are joined on, and a set with too few shared n-grams drops out.
+   Each set carries a sketch, one bit for each of 512 hash ranges: whether it holds
+   an odd number of n-grams there. Bits that differ, and n-grams that only one of
+   the two sets holds, are a lower bound of their difference, which drops most
+   pairs that are merely alike before they leave the join.
 3. Overlaps of a candidate pair are counted fragment by fragment and summed.
 
 Copies collapse to one set before any join. In a large group of near copies the
@@ -30,6 +34,7 @@ from meteolake.llm.tables import stored
 from meteolake.llm.wordhash import shingle_sets, text_blocks
 
 _SEGMENTS = 4  # parts of the hash range in which overlaps are counted
+_SKETCH_WORDS = 8  # 64 bits each
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> tuple[list[np.ndarray], list[bytes]]:
@@ -119,11 +124,12 @@ def _candidate_sets(percent: int):
             first = sizes[i] - (hi - lo)  # behind the n-grams that no other set holds
             prefix = int(sizes[i] - need[i] + 1 - first)
             part = (grams[lo:hi] >> np.uint64(62)).astype(int)
-            rows.append((members[16 * i:16 * i + 16], sizes[i], first, grams[lo:lo + prefix].view(np.int64),
+            odd = np.bincount((grams[lo:hi] % np.uint64(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1
+            rows.append((members[16 * i:16 * i + 16], sizes[i], first, np.packbits(odd.astype(bool)).view(np.int64), grams[lo:lo + prefix].view(np.int64),
                          [grams[lo:hi][part == s].view(np.int64) for s in range(_SEGMENTS)]))
-        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int64()))]
+        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int64()))]
         columns = list(zip(*rows)) or [()] * len(kinds)
-        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["set_key", "n", "first", "prefix", "segments"])
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=["set_key", "n", "first", "sketch", "prefix", "segments"])
     return run
 
 
@@ -148,23 +154,28 @@ def near_duplicate_sets(docs: DataFrame, n: int = 5, percent: int = 75, fragment
         _shared_ngrams, "block binary, owner binary, grams binary, counts binary, sizes binary, members binary")
     sets = stored(shared.groupBy("block").applyInArrow(
         _candidate_sets(percent),
-        "set_key binary, n long, first long, prefix array<long>, segments array<array<long>>",
+        "set_key binary, n long, first long, sketch array<long>, prefix array<long>, segments array<array<long>>",
     ).dropDuplicates(["set_key"]), "ngram-sets")
 
-    posts = sets.select("set_key", "n", "first", F.posexplode("prefix").alias("i", "gram")).select(
-        "set_key", "n", "gram", (F.col("first") + F.col("i")).alias("place"))
+    posts = sets.select("set_key", "n", "first", "sketch", F.posexplode("prefix").alias("i", "gram")).select(
+        "set_key", "n", "first", "sketch", "gram", (F.col("first") + F.col("i")).alias("place"))
 
     def reachable(x: str, y: str):
-        """Whether the sets can still overlap enough if this n-gram is the first they share."""
+        """Whether the sets can overlap enough, by their sketches and if this n-gram is the first they share."""
+        both = F.col(f"{x}.n") + F.col(f"{y}.n")
         left = F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place"))
-        return left * (100 + percent) >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+        apart = F.col(f"{x}.first") + F.col(f"{y}.first")
+        for i in range(_SKETCH_WORDS):
+            apart += F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
+        return (left * (100 + percent) >= percent * both) & (apart * (100 + percent) <= (100 - percent) * both)
 
     def ordered(x: str, y: str) -> list:
         return [F.least(f"{x}.set_key", f"{y}.set_key").alias("a"), F.greatest(f"{x}.set_key", f"{y}.set_key").alias("b")]
 
-    draw = F.struct(F.xxhash64("gram", "set_key").alias("draw"), "set_key", "n", "place")
+    # The set with the fewest n-grams of its own lies in the middle of its copies and links with most of them.
+    draw = F.struct((F.col("first") / F.col("n")).alias("own"), F.xxhash64("gram", "set_key").alias("draw"), "set_key", "n", "first", "sketch", "place")
     pivots = posts.groupBy("gram").agg(F.min(draw).alias("v"), F.count(F.lit(1)).alias("sets")).where("sets > 1").select(
-        "gram", "v.set_key", "v.n", "v.place")
+        "gram", "v.set_key", "v.n", "v.first", "v.sketch", "v.place")
     stars = (posts.alias("p").join(pivots.alias("v"), "gram")
              .where((F.col("p.set_key") != F.col("v.set_key")) & reachable("p", "v")).select(*ordered("p", "v")).distinct())
     links = stored(_links(stars, sets, percent), "ngram-links")
