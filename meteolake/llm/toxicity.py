@@ -62,40 +62,48 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def _telling(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray, least_z: float) -> tuple[np.ndarray, np.ndarray]:
+def _telling(texts: list[np.ndarray], toxic: np.ndarray, least_z: float) -> tuple[np.ndarray, np.ndarray]:
     """Features whose rate differs between toxic and clean texts by ``least_z`` standard errors, and their log odds."""
-    ids, at = np.unique(features, return_inverse=True)
-    bad = np.bincount(at, toxic[rows], len(ids)) + 0.5
-    good = np.bincount(at, ~toxic[rows], len(ids)) + 0.5
+    none = np.array([], np.uint32)
+    ids, counts = np.unique(np.concatenate([none, *texts]), return_counts=True)
+    bad_ids, bad_counts = np.unique(np.concatenate([none, *(t for t, b in zip(texts, toxic) if b)]), return_counts=True)
+    bad = np.zeros(len(ids))
+    bad[np.searchsorted(ids, bad_ids)] = bad_counts
+    bad, good = bad + 0.5, counts - bad + 0.5
     n_bad, n_good = toxic.sum() + 1, (~toxic).sum() + 1
     odds = np.log(bad / n_bad) - np.log(good / n_good)
     chosen = np.abs(odds) > least_z * np.sqrt(1 / bad + 1 / good)
     return ids[chosen], odds[chosen]
 
 
+def _found(ids: np.ndarray, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of the sorted ``ids``: the text's position, and the feature's place in ``ids``."""
+    places = []
+    for t in texts:
+        at = np.searchsorted(ids, t)
+        inside = at < len(ids)
+        places.append(at[inside][ids[at[inside]] == t[inside]])
+    return np.repeat(np.arange(len(texts)), list(map(len, places))), np.concatenate([np.array([], np.int64), *places])
+
+
 def severity_grades(texts: list[np.ndarray], toxic: np.ndarray, least_z: float = 2.5) -> np.ndarray:
     """Grades from yes-or-no labels: 0 for clean texts, 1 for the milder and 2 for the harsher half of the toxic ones.
 
     Harshness is the number of features in a text that toxic texts favour.
     """
-    rows = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-    features = np.concatenate(texts) if texts else np.array([], np.int64)
-    ids, odds = _telling(features, rows, toxic, least_z)
-    harsh = np.bincount(rows[np.isin(features, ids[odds > 0])], minlength=len(texts))
+    ids, odds = _telling(texts, toxic, least_z)
+    harsh = np.bincount(_found(ids[odds > 0], texts)[0], minlength=len(texts))
     middle = np.median(harsh[toxic]) if toxic.any() else 0
     return np.where(toxic, 1 + (harsh > middle), 0)
 
 
 def fit(texts: list[np.ndarray], grades: np.ndarray, least_z: float = 2.5, steps: int = 400, penalty: float = 1e-4) -> SeverityModel:
-    """Maximum-likelihood weights and thresholds for texts given as arrays of feature ids."""
+    """Maximum-likelihood weights and thresholds for texts given as sorted arrays of distinct feature ids."""
     top = int(grades.max(initial=0))
     if top == 0:  # nothing toxic to learn from: no text reaches grade 1
         return SeverityModel({}, [30.0])
-    rows = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-    features = np.concatenate(texts)
-    ids, _ = _telling(features, rows, grades > 0, least_z)
-    known = np.isin(features, ids)
-    rows, at = rows[known], np.searchsorted(ids, features[known])
+    ids, _ = _telling(texts, grades > 0, least_z)
+    rows, at = _found(ids, texts)
     n = len(texts)
     share = np.array([(grades >= k).mean() for k in range(1, top + 1)])
     theta = np.log((1 - share) / share + 1e-9)
@@ -125,14 +133,14 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) ->
     def run(batches):
         words = WordFeatures()
         for batch in text_blocks(batches):
-            found = [np.fromiter(words.of(t), np.int64).astype(np.uint32).tobytes() for t in batch["text"].to_pylist()]
+            found = [np.sort(np.fromiter(words.of(t), np.uint32)).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(found, pa.binary())], names=["doc_id", "toxic", "features"])
 
     kind = chosen.schema["toxic"].dataType.simpleString()
     key = docs.schema["doc_id"].dataType.simpleString()
     rows = (docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").select("doc_id", "toxic", "text")
             .mapInArrow(run, f"doc_id {key}, toxic {kind}, features binary").dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
-    texts = [np.sort(np.frombuffer(r["features"], np.uint32)).astype(np.int64) for r in rows]
+    texts = [np.frombuffer(r["features"], np.uint32) for r in rows]
     return fit(texts, severity_grades(texts, np.array([r["toxic"] == 1 for r in rows], bool)))
 
 
