@@ -11,7 +11,8 @@ are compared:
 2. Only at those borders are single strings compared, by their hashes.
 
 Fingerprints travel packed, a block of documents at a time, and spread over all
-tasks even where one passage stands in most documents.
+tasks even where one passage stands in most documents. Answers come back as bits
+in the order in which a block sent its fingerprints, which it can work out again.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from meteolake.llm.wordhash import byte_ngrams, mix, text_blocks
 _SEED = 50  # bytes of the substrings that give a string its key
 _PIECE = 1 << 16  # strings handled at a time in one text
 _BROADCAST_BYTES = 64 << 20
-_PACK = "fragment int, block long, ids binary, keys binary, spans binary"
+_PACK = "fragment int, block long, keys binary, spans binary"
 
 
 class Runs(NamedTuple):
@@ -82,16 +83,21 @@ def _strings(texts: list[bytes], runs: Runs, chosen: np.ndarray, length: int) ->
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _packed(block: int, keys: np.ndarray, spans: np.ndarray, fragments: int) -> pa.RecordBatch:
-    """Keys dealt to fragments by their value, each with its index in the block."""
+def _dealt(keys: np.ndarray, fragments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys dealt to fragments by their value: their places in the order of fragments, and where each fragment starts."""
     part = ((keys >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(part, kind="stable")
-    cut = np.searchsorted(part[order], np.arange(fragments + 1))
-    rows = [(f, block, order[a:b].astype(np.uint32).tobytes(), keys[order[a:b]].tobytes(), spans[order[a:b]].tobytes() if len(spans) else b"")
+    return order, np.searchsorted(part[order], np.arange(fragments + 1))
+
+
+def _packed(block: int, keys: np.ndarray, spans: np.ndarray, fragments: int) -> pa.RecordBatch:
+    """A row for each fragment with keys of the block."""
+    order, cut = _dealt(keys, fragments)
+    rows = [(f, block, keys[order[a:b]].tobytes(), spans[order[a:b]].tobytes() if len(spans) else b"")
             for f, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
-    columns = list(zip(*rows)) or [()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int64()] + [pa.binary()] * 3)],
-                                      names=["fragment", "block", "ids", "keys", "spans"])
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int64()] + [pa.binary()] * 2)],
+                                      names=["fragment", "block", "keys", "spans"])
 
 
 def _often(values: np.ndarray) -> np.ndarray:
@@ -104,17 +110,15 @@ def _often(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _answer(table: pa.Table, marks: np.ndarray) -> pa.Table:
-    """Send each block the indices of its marked entries, with the marks."""
-    ids = [np.frombuffer(x, np.uint32) for x in table["ids"].to_pylist()]
-    cut = np.cumsum([0, *map(len, ids)])
-    own = [marks[a:b] for a, b in zip(cut[:-1], cut[1:])]
-    return pa.table([table["block"], pa.array([i[m > 0].tobytes() for i, m in zip(ids, own)], pa.binary()),
-                     pa.array([m[m > 0].tobytes() for m in own], pa.binary())], names=["block", "ids", "marks"])
+def _answer(table: pa.Table, *flags: np.ndarray) -> pa.Table:
+    """Send each block its entries' flags, one bit each; nothing where none is set."""
+    cut = np.cumsum([0, *(len(x) // 8 for x in table["keys"].to_pylist())])
+    marks = [b"".join(np.packbits(f[a:b]).tobytes() for f in flags) if any(f[a:b].any() for f in flags) else b"" for a, b in zip(cut[:-1], cut[1:])]
+    return pa.table([table["block"], table["fragment"], pa.array(marks, pa.binary())], names=["block", "fragment", "marks"])
 
 
 def _compare_runs(table: pa.Table) -> pa.Table:
-    """Marks: 1 the whole run repeats, 2 its strings have to be compared, 3 both."""
+    """Two flags for each run: it repeats as a whole, and its strings have to be compared."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     spans = np.frombuffer(b"".join(table["spans"].to_pylist()), np.uint64)
     whole = _often(spans) & (spans > 0)
@@ -123,25 +127,29 @@ def _compare_runs(table: pa.Table) -> pa.Table:
     _, first = np.unique(spans, return_index=True)
     copy = np.zeros(len(keys), bool)
     copy[first] = True
-    return _answer(table, (whole + 2 * (unclear | (whole & mixed & copy))).astype(np.uint8))
+    return _answer(table, whole, unclear | (whole & mixed & copy))
 
 
 def _compare_strings(table: pa.Table) -> pa.Table:
-    return _answer(table, _often(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)).astype(np.uint8))
+    return _answer(table, _often(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)))
 
 
 def _by_block(answers: DataFrame, name: str) -> DataFrame:
     """One row of answers for each block; broadcast if all of them together are small."""
-    out = stored(answers.where("length(ids) > 0").groupBy("block").agg(F.collect_list(F.struct("ids", "marks")).alias(name)), name)
-    size = out.select(F.explode(name).alias("x")).agg(F.sum(F.length("x.ids") + F.length("x.marks"))).first()[0] or 0
+    out = stored(answers.where("length(marks) > 0").groupBy("block").agg(F.collect_list(F.struct("fragment", "marks")).alias(name)), name)
+    size = out.select(F.explode(name).alias("x")).agg(F.sum(F.length("x.marks") + 8)).first()[0] or 0
     return F.broadcast(out) if size <= _BROADCAST_BYTES else out
 
 
-def _unpack(answers: list | None, n: int) -> np.ndarray:
-    marks = np.zeros(n, np.uint8)
-    for x in answers or ():
-        marks[np.frombuffer(x["ids"], np.uint32)] = np.frombuffer(x["marks"], np.uint8)
-    return marks
+def _unpack(answers: list | None, keys: np.ndarray, fragments: int, flags: int) -> np.ndarray:
+    """The flags of a block's entries, one row for each flag."""
+    out = np.zeros((flags, len(keys)), bool)
+    if answers:
+        order, cut = _dealt(keys, fragments)
+        for x in answers:
+            own = order[cut[x["fragment"]]:cut[x["fragment"] + 1]]
+            out[:, own] = np.unpackbits(np.frombuffer(x["marks"], np.uint8).reshape(flags, -1), axis=1, count=len(own))
+    return out
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, fragments: int | None = None, with_text: bool = True) -> DataFrame:
@@ -174,7 +182,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, fragments: int | None = N
             for block, texts, answers in zip(batch["block"].to_pylist(), batch["texts"], batch["runs"].to_pylist()):
                 texts = texts.as_py()
                 runs = find_runs(texts, length)
-                chosen = np.flatnonzero(_unpack(answers, len(runs.key)) & 2)
+                chosen = np.flatnonzero(_unpack(answers, runs.key, fragments, 2)[1])
                 yield _packed(block, _strings(texts, runs, chosen, length), np.zeros(0, np.uint64), fragments)
 
     def finish(batches):
@@ -182,13 +190,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, fragments: int | None = N
             for ids, texts, on_runs, on_strings in zip(batch["doc_ids"], batch["texts"], batch["runs"].to_pylist(), batch["strings"].to_pylist()):
                 texts = texts.as_py()
                 runs = find_runs(texts, length)
-                marks = _unpack(on_runs, len(runs.key))
-                chosen = np.flatnonzero(marks & 2)
+                whole, unclear = _unpack(on_runs, runs.key, fragments, 2)
+                chosen = np.flatnonzero(unclear)
                 sizes = runs.end[chosen] - runs.start[chosen]
-                again = _unpack(on_strings, int(sizes.sum()))
+                again = _unpack(on_strings, _strings(texts, runs, chosen, length), fragments, 1)[0]
                 cut = np.cumsum([0, *sizes])
                 edges = [np.zeros(len(t) + 1, np.int32) for t in texts]  # +1 where a repeated string starts, -1 where it ends
-                for r in np.flatnonzero(marks & 1):
+                for r in np.flatnonzero(whole):
                     edges[runs.doc[r]][runs.start[r]] += 1
                     edges[runs.doc[r]][runs.end[r] + length - 1] -= 1
                 for r, a, b in zip(chosen, cut[:-1], cut[1:]):
@@ -206,7 +214,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, fragments: int | None = N
                 yield out if with_text else out.select(out.schema.names[:-1])
 
     blocks = stored(docs.select("doc_id", "text").mapInArrow(group, f"block long, doc_ids array<{key}>, texts array<binary>"), "text-blocks")
-    answer = "block long, ids binary, marks binary"
+    answer = "block long, fragment int, marks binary"
     runs = _by_block(blocks.select("block", "texts").mapInArrow(pack_runs, _PACK).groupBy("fragment").applyInArrow(_compare_runs, answer), "runs")
     judged = blocks.join(runs, "block", "left")
     strings = _by_block(judged.select("block", "texts", "runs").mapInArrow(pack_strings, _PACK)
