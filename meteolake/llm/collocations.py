@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from meteolake.llm import quotient_filter as qf
 from meteolake.llm.tables import broadcast_if_small, stored
+from meteolake.llm.token_store import EliasFano
 from meteolake.llm.wordhash import text_blocks
 
 _TOKENS = re.compile(rb"[.,;:!?\n\v\f\r]|[^ \t.,;:!?\n\v\f\r]+").findall
@@ -101,26 +102,34 @@ def _count(bits: int, shard_bits: int):
 
 
 def _merge(bits: int, shard_bits: int, least: int):
-    """One shard: the frequent phrases, and for each block which of its entries they are."""
+    """One shard: the frequent phrases, and for each block which of its entries are which of them.
+
+    Both are growing sequences, as filters are sorted, and travel in Elias-Fano form: about a byte for an entry, not eight.
+    """
     def run(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         filters = [qf.unpack(x) for x in table["filter"].to_pylist()]
         keys, counts, places = qf.merge(filters)
         often = counts >= least
-        ids = np.where(often, (np.cumsum(often) - 1 << shard_bits) + shard, -1)
+        ranks = np.cumsum(often) - 1
         pairs = qf.restore(keys[often] | np.uint64(shard << (2 * bits - shard_bits)), 2 * bits).astype(np.int64)
-        rows = [(None, pairs.tobytes(), ids[often].tobytes(), counts[often].tobytes())]
+        rows = [(None, shard, 0, pairs.tobytes(), ((ranks[often] << shard_bits) + shard).tobytes(), counts[often].tobytes())]
         cut = np.cumsum([0, *(len(k) for k, _ in filters)])
         for block, first, a, b in zip(table["block"].to_pylist(), table["first"].to_pylist(), cut[:-1], cut[1:]):
-            own = ids[places[a:b]]
-            hit = np.flatnonzero(own >= 0)
+            hit = np.flatnonzero(often[places[a:b]])
             if len(hit):
-                rows.append((block, (hit + first).astype(np.int32).tobytes(), own[hit].astype(np.int32).tobytes(), None))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names=["block", "at", "ids", "counts"])
+                rows.append((block, shard, first, EliasFano.encode(hit), EliasFano.encode(ranks[places[a:b][hit]]), None))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                        names=["block", "shard", "first", "at", "ids", "counts"])
     return run
 
 
-def _name_phrases(bits: int):
+def _sequence(data: bytes) -> np.ndarray:
+    code = EliasFano(data)
+    return code.select(np.arange(len(code)))
+
+
+def _name_phrases(bits: int, shard_bits: int):
     """The numbers of a block's frequent phrases, one word longer than before, in their order."""
     def run(batches):
         for batch in batches:
@@ -128,7 +137,7 @@ def _name_phrases(bits: int):
                 at, keys, entry, _ = _longer(ids, bits)
                 numbers = np.full(len(keys), -1, np.int32)
                 for x in found:
-                    numbers[np.frombuffer(x["at"], np.int32)] = np.frombuffer(x["ids"], np.int32)
+                    numbers[_sequence(x["at"]) + x["first"]] = (_sequence(x["ids"]) << shard_bits) + x["shard"]
                 out = np.full(len(ids) // 4, -1, np.int32)
                 out[at] = numbers[entry]
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_close_gaps(out)], pa.binary())], names=["block", "ids"])
@@ -176,7 +185,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
         bits = max(last.bit_length(), 1)
         shard_bits = min((shards - 1).bit_length(), 2 * bits)
         merged = stored(state.mapInArrow(_count(bits, shard_bits), "shard int, block long, first long, filter binary")
-                        .groupBy("shard").applyInArrow(_merge(bits, shard_bits, min_count), "block long, at binary, ids binary, counts binary"), "merged-phrases")
+                        .groupBy("shard").applyInArrow(_merge(bits, shard_bits, min_count), "block long, shard int, first long, at binary, ids binary, counts binary"), "merged-phrases")
         pairs = merged.where("block is null").select("at", "ids", "counts").mapInArrow(_pairs(bits), "head long, tail long, id long, f long")
         heads = level.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"))
         tails = level.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("end"))
@@ -185,8 +194,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
         if words_in < max_words:
             answers = merged.where("block is not null")
             room = answers.agg(F.sum(F.length("at") + F.length("ids"))).first()[0] or 0
-            found = answers.groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("found"))
-            state = stored(state.join(F.broadcast(found) if room <= _BROADCAST_BYTES else found, "block").mapInArrow(_name_phrases(bits), "block long, ids binary"), "phrase-places")
+            found = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "first", "at", "ids")).alias("found"))
+            state = stored(state.join(F.broadcast(found) if room <= _BROADCAST_BYTES else found, "block").mapInArrow(_name_phrases(bits, shard_bits), "block long, ids binary"), "phrase-places")
     out = levels[0]
     for x in levels[1:]:
         out = out.unionByName(x)
