@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from meteolake.llm.byte_bpe import encode_documents
 from meteolake.llm.collocations import collocations
@@ -50,7 +50,12 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every document holds credentials, and how many of each base kind."""
     found = find_secrets(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
     base = F.filter("spans", lambda s: s["place"] < len(BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["place"] == k)).cast("long").alias(f"n_{RULES[k].kind}") for k in range(len(BASE_KINDS))]
+
+    def count(place: int) -> Column:
+        # Only the span is a parameter: Spark would fill a second one with the span's index.
+        return F.size(F.filter("spans", lambda s: s["place"] == place)).cast("long").alias(f"n_{RULES[place].kind}")
+
+    counts = [count(place) for place in range(len(BASE_KINDS))]
     return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
 
 
