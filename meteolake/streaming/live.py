@@ -47,14 +47,23 @@ def keep_by_day(rows: DataFrame, root: str, checkpoint_location: str, derive: Ca
         if days:
             replace(derive(kept.where(F.col("event_date").isin(days))), result, "event_date")
 
+    # Readers need the columns and the folder before the first day is there.
+    empty = rows.sparkSession.createDataFrame([], derive(rows).schema)
+    empty.write.mode("overwrite").parquet(_columns(root))
+    empty.write.mode("append").partitionBy("event_date").parquet(result)
     writer = rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
     return writer.start()
 
 
+def _columns(root: str) -> str:
+    return f"{root.rstrip('/')}/columns"
+
+
 def read_kept(spark: SparkSession, root: str) -> DataFrame:
-    """The table that ``keep_by_day`` keeps, without its day column."""
-    return spark.read.parquet(f"{root.rstrip('/')}/result").drop("event_date")
+    """The table that ``keep_by_day`` keeps, without its day column; empty as long as no day has a row."""
+    schema = spark.read.parquet(_columns(root)).schema
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/result").drop("event_date")
 
 
 def punctual_readings(raw: DataFrame, stations: DataFrame, max_late_days: int = MAX_LATE_DAYS) -> DataFrame:
