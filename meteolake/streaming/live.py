@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meteolake.sources.scratch import written
+from meteolake.sources.scratch import MANY_FOLDERS, by_folder, written
 from meteolake.streaming.readings import DAY_SECONDS, decode_readings, station_readings
 
 MAX_LATE_DAYS = 14
@@ -36,7 +36,8 @@ def keep_by_day(rows: DataFrame, root: str, checkpoint_location: str, derive: Ca
     stream = hashlib.md5(checkpoint_location.rstrip("/").encode()).hexdigest()[:12]
 
     def replace(df: DataFrame, path: str, *parts: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+        (by_folder(df, *parts).write.mode("overwrite").options(**MANY_FOLDERS)
+            .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
     def update(batch: DataFrame, number: int) -> None:
         spark, name = batch.sparkSession, f"{stream}-{number}"
