@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from meteolake.llm import quotient_filter as qf
-from meteolake.llm.tables import broadcast_if_small, stored
+from meteolake.llm.tables import BLOCK_ROWS, broadcast_if_small, stored
 from meteolake.llm.token_store import EliasFano
 from meteolake.llm.wordhash import text_blocks
 
@@ -173,7 +173,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
     level = stored(often.repartition(parts, "lang", "phrase").select("lang", "phrase", "f", (place * parts + F.spark_partition_id()).alias("id")), "frequent-phrases")
     found = (words.drop("f").join(broadcast_if_small(level.select("lang", "phrase", "id")), ["lang", "phrase"])
              .groupBy("block").agg(F.collect_list(F.struct("place", F.col("id").cast("int").alias("id"))).alias("found")))
-    state = stored(blocks.where("places is not null").select("block", "places").join(found, "block", "left").mapInArrow(_name_words, "block long, ids binary"), "phrase-places")
+    state = stored(blocks.where("places is not null").select("block", "places").join(found, "block", "left").mapInArrow(_name_words, "block long, ids binary"), "phrase-places", BLOCK_ROWS)
 
     size = totals.agg(F.sum("n")).first()[0] or 0
     shards = max(parts, -(-size // _SHARD_WORDS))
@@ -195,7 +195,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
             answers = merged.where("block is not null")
             room = answers.agg(F.sum(F.length("at") + F.length("ids"))).first()[0] or 0
             found = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "first", "at", "ids")).alias("found"))
-            state = stored(state.join(F.broadcast(found) if room <= _BROADCAST_BYTES else found, "block").mapInArrow(_name_phrases(bits, shard_bits), "block long, ids binary"), "phrase-places")
+            state = stored(state.join(F.broadcast(found) if room <= _BROADCAST_BYTES else found, "block").mapInArrow(_name_phrases(bits, shard_bits), "block long, ids binary"), "phrase-places", BLOCK_ROWS)
     out = levels[0]
     for x in levels[1:]:
         out = out.unionByName(x)

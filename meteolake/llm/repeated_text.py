@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from meteolake.llm.tables import stored
+from meteolake.llm.tables import BLOCK_ROWS, stored
 from meteolake.llm.wordhash import byte_ngrams, mix, text_blocks
 
 _SEED = 50  # bytes of the substrings that give a string its key
@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, fragments: int | None = N
                 out = pa.RecordBatch.from_arrays([ids.values, *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
                 yield out if with_text else out.select(out.schema.names[:-1])
 
-    blocks = stored(docs.select("doc_id", "text").mapInArrow(group, f"block long, doc_ids array<{key}>, texts array<binary>"), "text-blocks")
+    blocks = stored(docs.select("doc_id", "text").mapInArrow(group, f"block long, doc_ids array<{key}>, texts array<binary>"), "text-blocks", BLOCK_ROWS)
     answer = "block long, fragment int, marks binary"
     runs = _by_block(blocks.select("block", "texts").mapInArrow(pack_runs, _PACK).groupBy("fragment").applyInArrow(_compare_runs, answer), "runs")
     judged = blocks.join(runs, "block", "left")

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from meteolake.llm.byte_bpe import SPLIT_PATTERN
-from meteolake.llm.tables import stored
+from meteolake.llm.tables import BLOCK_ROWS, stored
 from meteolake.llm.wordhash import text_blocks
 
 _RESULTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
@@ -176,7 +176,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
         return pa.table([columns[n] for n in out.names], names=out.names)
 
     out = T.StructType(kept + [T.StructField(n, T.StringType() if n == "groups_sha256" else T.LongType()) for n in _RESULTS])
-    blocks = stored(docs.select(*[f"`{f.name}`" for f in kept], "text").mapInArrow(link, block_schema), "linked-tokens")
+    blocks = stored(docs.select(*[f"`{f.name}`" for f in kept], "text").mapInArrow(link, block_schema), "linked-tokens", BLOCK_ROWS)
     partial = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "texts")).alias("place", "x")).select("block", "place", "x.pairs", "x.texts")
     # For one A id there are at most as many rows as B has ids.
     same_a = Window.partitionBy(F.shiftright("pairs", 32))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
-from meteolake.llm.tables import BROADCAST_ROWS, stored
+from meteolake.llm.tables import BLOCK_ROWS, BROADCAST_ROWS, stored
 from meteolake.llm.wordhash import text_blocks
 
 _BLOCK_IDS = 1 << 20  # ids after which a block is closed
@@ -138,7 +138,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataF
     coded = stored(docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {key}, ids binary"), "token-ids")
     ordered = (coded.repartitionByRange(F.col("doc_id").asc_nulls_first(), F.crc32("ids"))
                .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.crc32("ids"), "ids").select(F.spark_partition_id().alias("part"), "doc_id", "ids"))
-    return stored(ordered.mapInArrow(pack, f"part int, block int, doc_ids array<{key}>, ids binary, ends binary, n_ids long"), "token-store")
+    return stored(ordered.mapInArrow(pack, f"part int, block int, doc_ids array<{key}>, ids binary, ends binary, n_ids long"), "token-store", BLOCK_ROWS)
 
 
 def read_tokens(store: DataFrame, with_ids: bool = True) -> DataFrame:
